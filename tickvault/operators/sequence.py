@@ -100,35 +100,27 @@ def prior_max(
     keys: Sequence[str],
     order: Sequence,
     bucket: Column,
-    value_col: str,
-    out_col: str,
+    values: dict[str, str],
 ) -> DataFrame:
-    """Add the greatest ``value_col`` among rows strictly earlier in ``order``.
+    """For each ``{value_col: out_col}``, add the greatest value among rows
+    strictly earlier in ``order`` within the key (null for the first row).
 
-    Null for a key's first row. ``bucket`` follows the same rule as in
-    :func:`ordered_positions`.
+    ``bucket`` follows the same rule as in :func:`ordered_positions`. Ordered
+    by a unique column, the prior maximum of that column is the previous row's.
     """
     keys = list(keys)
     b = df.withColumn("_bucket", bucket)
-    within = b.withColumn(
-        "_within",
-        F.max(value_col).over(
-            Window.partitionBy(*keys, "_bucket")
-            .orderBy(*_cols(order))
-            .rowsBetween(Window.unboundedPreceding, -1)
-        ),
-    )
+    w = Window.partitionBy(*keys, "_bucket").orderBy(*_cols(order)).rowsBetween(Window.unboundedPreceding, -1)
+    within = b.select("*", *[F.max(v).over(w).alias(f"_in_{o}") for v, o in values.items()])
     earlier = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    before = (
-        b.groupBy(*keys, "_bucket")
-        .agg(F.max(value_col).alias("_bmax"))
-        .select(*keys, "_bucket", F.max("_bmax").over(earlier).alias("_before"))
-    )
-    return (
-        within.join(before, [*keys, "_bucket"])
-        .withColumn(out_col, F.greatest("_within", "_before"))
-        .drop("_bucket", "_within", "_before")
+    per_bucket = b.groupBy(*keys, "_bucket").agg(*[F.max(v).alias(f"_b_{o}") for v, o in values.items()])
+    before = per_bucket.select(
+        *keys, "_bucket", *[F.max(f"_b_{o}").over(earlier).alias(f"_pre_{o}") for o in values.values()]
     )
+    out = within.join(before, [*keys, "_bucket"])
+    for o in values.values():
+        out = out.withColumn(o, F.greatest(f"_in_{o}", f"_pre_{o}")).drop(f"_in_{o}", f"_pre_{o}")
+    return out.drop("_bucket")
 
 
 def time_bucket(ts, seconds: int) -> Column:
