@@ -32,7 +32,7 @@ CASES = [
 
 
 @pytest.mark.parametrize("query,sql,cols,key_len", CASES, ids=[c[0].__name__ for c in CASES])
-@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+@pytest.mark.parametrize("folder", ["sf0.001", "sf0.01", "odd"])
 def test_history_query_matches_sql(spark, query, sql, cols, key_len, folder):
     from tests.conftest import data_root
     data_dir = f"{data_root()}/{folder}"

@@ -40,16 +40,23 @@ def clean_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     return _clean(_bars(spark, data_dir))
 
 
+# A value is missing when null or NaN. NaN is tested on the text form: DuckDB
+# folds isnan() to false from Parquet statistics, which leave NaN out.
+def _present_sql(col: str) -> str:
+    return f"({col} IS NOT NULL AND CAST({col} AS VARCHAR) NOT ILIKE '%nan%')"
+
+
+COMPLETE_SQL = " AND ".join(_present_sql(c) for c in ['"open"', "high", "low", '"close"', "volume"])
+INCOMPLETE_SQL = f"NOT ({COMPLETE_SQL})"
+
 CLEAN_BARS_SQL = """
 SELECT row_id, series, "timestamp", "open", high, low, "close", volume
 FROM (
   SELECT *, row_number() OVER (PARTITION BY series, "timestamp" ORDER BY row_id) AS rn
   FROM minute_bars
-  WHERE "open" IS NOT NULL AND NOT isnan("open") AND high IS NOT NULL AND NOT isnan(high)
-    AND low IS NOT NULL AND NOT isnan(low) AND "close" IS NOT NULL AND NOT isnan("close")
-    AND volume IS NOT NULL AND NOT isnan(volume)
+  WHERE {COMPLETE}
 ) WHERE rn = 1
-"""
+""".replace("{COMPLETE}", COMPLETE_SQL)
 
 
 def bar_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,8 +95,7 @@ def bar_constraint_violations(spark: SparkSession, data_dir: str) -> DataFrame:
 BAR_CONSTRAINT_VIOLATIONS_SQL = """
 WITH flagged AS (
   SELECT row_id, series, "timestamp",
-         coalesce(isnan("open") OR isnan(high) OR isnan(low) OR isnan("close") OR isnan(volume), TRUE)
-           AS incomplete
+         {INCOMPLETE} AS incomplete
   FROM minute_bars
 ), firsts AS (
   SELECT series, "timestamp", min(row_id) AS first_id FROM flagged WHERE NOT incomplete GROUP BY ALL
@@ -98,7 +104,7 @@ SELECT f.row_id, f.series, f."timestamp",
        CASE WHEN f.incomplete THEN 'missing_value' ELSE 'duplicate_key' END AS violation
 FROM flagged f LEFT JOIN firsts c ON f.series = c.series AND f."timestamp" = c."timestamp"
 WHERE f.incomplete OR f.row_id > c.first_id
-"""
+""".replace("{INCOMPLETE}", INCOMPLETE_SQL)
 
 
 def series_time_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -109,10 +115,9 @@ def series_time_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
 SERIES_TIME_BOUNDS_SQL = """
 SELECT series, min("timestamp") AS first_timestamp, max("timestamp") AS last_timestamp,
        count(*) AS n_rows,
-       count(*) FILTER (WHERE NOT coalesce(isnan("open") OR isnan(high) OR isnan(low)
-                                 OR isnan("close") OR isnan(volume), TRUE)) AS n_complete
+       count(*) FILTER (WHERE {COMPLETE}) AS n_complete
 FROM minute_bars GROUP BY series
-"""
+""".replace("{COMPLETE}", COMPLETE_SQL)
 
 
 def minute_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
