@@ -1,11 +1,11 @@
 """Column expressions shared by batch and stream operators (all built-ins)."""
 
 from tickvault.functions.timetext import format_time, parse_time_text, seconds_between
-from tickvault.functions.ticks import decode_tick, encode_tick, parse_close_text
+from tickvault.functions.ticks import decode_ticks, encode_tick, parse_close_text
 from tickvault.functions.batches import explode_bars, pack_slice, parse_payload
 
 __all__ = [
     "format_time", "parse_time_text", "seconds_between",
-    "decode_tick", "encode_tick", "parse_close_text",
+    "decode_ticks", "encode_tick", "parse_close_text",
     "explode_bars", "pack_slice", "parse_payload",
 ]

@@ -18,13 +18,16 @@ Rejections carry the first failing check, in this order:
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tickvault.functions.staging import with_computed
 from tickvault.functions.timetext import format_time, parse_time_text
 
 # A decimal number: optional sign, digits with an optional fraction, optional exponent.
 DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+# The same, allowing white space around the number.
+DECIMAL_PATTERN_PADDED = r"^\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
 
 # Reasons, in the order they are checked.
 REJECT_REASONS = ("not_json", "no_timestamp", "bad_timestamp", "no_close", "bad_close")
@@ -42,34 +45,50 @@ def _col(c) -> Column:
 
 
 def parse_close_text(text) -> Column:
-    """Decimal text (trimmed of white space) to a finite double, else null."""
-    trimmed = F.regexp_replace(_col(text), r"^\s+|\s+$", "")
-    value = trimmed.try_cast("double")
+    """Decimal text (trimmed of white space) to a finite double, else null.
+
+    ``text`` should be a column reference: it is used more than once.
+    """
+    c = _col(text)
+    value = F.trim(c, F.lit(" \t\n\r\f\u000b")).try_cast("double")
     return F.when(
-        trimmed.rlike(DECIMAL_PATTERN) & ~F.isnan(value) & (F.abs(value) < F.lit(float("inf"))),
+        c.rlike(DECIMAL_PATTERN_PADDED) & ~F.isnan(value) & (F.abs(value) < F.lit(float("inf"))),
         value,
     )
 
 
-def decode_tick(value) -> Column:
-    """Decode a tick value into ``struct<reason, timestamp, close>``.
+def decode_ticks(df: DataFrame, value_col: str = "value") -> DataFrame:
+    """Add ``reason`` (null for a valid tick), ``timestamp`` and ``close``.
 
-    ``reason`` is null for a valid tick; otherwise ``timestamp`` and ``close``
-    hold whatever did parse.
+    The work is staged as successive projections so that each expensive step
+    (JSON parsing, pattern matching) runs once per record and later steps
+    only refer to its output columns.
     """
-    v = _col(value)
-    keys = F.from_json(v, _AS_MAP)
-    fields = F.from_json(v, _AS_FIELDS)
-    ts = parse_time_text(fields.getField("timestamp"))
-    close = parse_close_text(fields.getField("close"))
+    parsed = with_computed(df, {
+        "_keys": F.from_json(F.col(value_col), _AS_MAP),
+        "_fields": F.from_json(F.col(value_col), _AS_FIELDS),
+    })
+    texts = parsed.select(
+        *df.columns,
+        F.col("_keys").isNull().alias("_not_json"),
+        F.map_contains_key("_keys", F.lit("timestamp")).alias("_has_ts"),
+        F.map_contains_key("_keys", F.lit("close")).alias("_has_close"),
+        F.col("_fields.timestamp").alias("_ts_text"),
+        F.col("_fields.close").alias("_close_text"),
+    )
+    values = texts.select(
+        *df.columns, "_not_json", "_has_ts", "_has_close",
+        parse_time_text("_ts_text").alias("timestamp"),
+        parse_close_text("_close_text").alias("close"),
+    )
     reason = (
-        F.when(keys.isNull(), F.lit("not_json"))
-        .when(~F.map_contains_key(keys, F.lit("timestamp")), F.lit("no_timestamp"))
-        .when(ts.isNull(), F.lit("bad_timestamp"))
-        .when(~F.map_contains_key(keys, F.lit("close")), F.lit("no_close"))
-        .when(close.isNull(), F.lit("bad_close"))
+        F.when(F.col("_not_json"), F.lit("not_json"))
+        .when(~F.col("_has_ts"), F.lit("no_timestamp"))
+        .when(F.col("timestamp").isNull(), F.lit("bad_timestamp"))
+        .when(~F.col("_has_close"), F.lit("no_close"))
+        .when(F.col("close").isNull(), F.lit("bad_close"))
     )
-    return F.struct(reason.alias("reason"), ts.alias("timestamp"), close.alias("close"))
+    return values.select(*df.columns, reason.alias("reason"), "timestamp", "close")
 
 
 def encode_tick(ts, close) -> Column:

@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 from tickvault.config import TIME_FORMAT
 
 # Year, month, day, hour, minute, second; only the year has a fixed width.
-TIME_TEXT_PATTERN = r"^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2}) ([0-9]{1,2}):([0-9]{1,2}):([0-9]{1,2})$"
+TIME_TEXT_PATTERN = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2} [0-9]{1,2}:[0-9]{1,2}:[0-9]{1,2}$"
+# Date-time pattern that accepts one- or two-digit fields.
+LENIENT_PATTERN = "yyyy-M-d H:m:s"
 
 
 def _col(c) -> Column:
@@ -22,15 +24,17 @@ def _col(c) -> Column:
 
 
 def parse_time_text(text) -> Column:
-    """Parse timestamp text to ``TIMESTAMP_NTZ``; null when it is not valid."""
+    """Parse timestamp text to ``TIMESTAMP_NTZ``; null when it is not valid.
+
+    A regular expression checks the shape (four-digit year, one- or two-digit
+    fields, nothing else); the lenient pattern then parses it with strict
+    calendar rules, so 02-30, hour 24 or second 60 give null. Sessions run in
+    UTC (see ``tickvault.session``), so the cast to a zone-less timestamp keeps
+    the wall-clock value.
+    """
     c = _col(text)
-    parts = [F.regexp_extract(c, TIME_TEXT_PATTERN, i).try_cast("int") for i in range(1, 7)]
-    year, month, day, hour, minute, second = parts
-    # make_timestamp rolls second 60 into the next minute, so bound it here.
-    return F.when(
-        c.rlike(TIME_TEXT_PATTERN) & (second <= 59),
-        F.try_make_timestamp_ntz(year, month, day, hour, minute, second),
-    )
+    parsed = F.try_to_timestamp(c, F.lit(LENIENT_PATTERN)).cast("timestamp_ntz")
+    return F.when(c.rlike(TIME_TEXT_PATTERN), parsed)
 
 
 def format_time(ts) -> Column:

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from tickvault.config import BAR_VALUES
 from tickvault.functions.batches import bar_count, clean_number, parse_payload
+from tickvault.functions.staging import with_computed
 from tickvault.functions.timetext import parse_time_text, partition_path
 from tickvault.operators.sequence import prior_max
 
@@ -27,8 +28,37 @@ OFFSET_BUCKET = 1 << 20
 
 
 def with_payload(messages: DataFrame) -> DataFrame:
-    """Add the parsed payload (six maps) of each message value."""
-    return messages.withColumn("payload", parse_payload("value"))
+    """Add the parsed payload (six maps) and the sorted bar index of each message.
+
+    Both are computed once per message (see ``with_computed``); ``_idx`` is
+    the array of ``struct<row_index, key, text>`` sorted by row index.
+    """
+    parsed = with_computed(messages, {"payload": parse_payload("value")})
+    columns = {f"_sorted_{name}": _sorted_values(F.col("payload").getField(name)) for name in BAR_VALUES}
+    return with_computed(parsed, {"_idx": _indexed(F.col("payload")), **columns})
+
+
+def _sorted_values(column_map: Column) -> Column:
+    """One value map as an array of ``struct<row_index, key, value>`` sorted by row index."""
+    return F.array_sort(
+        F.transform(
+            F.map_entries(column_map),
+            lambda e: F.struct(e["key"].try_cast("long").alias("row_index"), e["key"].alias("key"),
+                               e["value"].alias("value")),
+        )
+    )
+
+
+def _value_at(name: str, position: Column, key: Column) -> Column:
+    """The value of column ``name`` for the bar at ``position`` with map key ``key``.
+
+    When the value map holds the same keys as the timestamp map (the usual
+    case), its sorted array lines up with the bar index and the value is read
+    by position; otherwise it is looked up by key. NaN becomes null.
+    """
+    entry = F.get(F.col(f"_sorted_{name}"), position)
+    looked_up = F.try_element_at(F.col("payload").getField(name), key)
+    return clean_number(F.when(entry["key"] == key, entry["value"]).otherwise(looked_up))
 
 
 def _indexed(payload: Column) -> Column:
@@ -49,20 +79,24 @@ def _indexed(payload: Column) -> Column:
 def manifest(parsed: DataFrame) -> DataFrame:
     """One row per message: bar count, first and last bar by row index, and the
     partition (date of the last bar) it names. Null for an empty message."""
-    idx = _indexed(F.col("payload"))
-    first = F.try_element_at(idx, F.lit(1))
-    last = F.try_element_at(idx, F.lit(-1))
-    last_ts = parse_time_text(last.getField("text"))
-    return parsed.select(
+    ends = with_computed(parsed.select("msg_offset", "series", "published_at", "payload", "_idx"), {
+        "_first": F.try_element_at("_idx", F.lit(1)),
+        "_last": F.try_element_at("_idx", F.lit(-1)),
+    })
+    stamped = with_computed(ends, {
+        "_first_ts": parse_time_text(F.col("_first.text")),
+        "_last_ts": parse_time_text(F.col("_last.text")),
+    })
+    return stamped.select(
         "msg_offset", "series", "published_at",
         bar_count(F.col("payload")).alias("n_rows"),
-        first.getField("row_index").alias("first_index"),
-        last.getField("row_index").alias("last_index"),
-        parse_time_text(first.getField("text")).alias("first_timestamp"),
-        last_ts.alias("last_timestamp"),
-        F.year(last_ts).alias("year"),
-        F.month(last_ts).alias("month"),
-        F.dayofmonth(last_ts).alias("day"),
+        F.col("_first.row_index").alias("first_index"),
+        F.col("_last.row_index").alias("last_index"),
+        F.col("_first_ts").alias("first_timestamp"),
+        F.col("_last_ts").alias("last_timestamp"),
+        F.year("_last_ts").alias("year"),
+        F.month("_last_ts").alias("month"),
+        F.dayofmonth("_last_ts").alias("day"),
     )
 
 
@@ -88,11 +122,9 @@ def bars_of(parsed: DataFrame, keep=("msg_offset", "series")) -> DataFrame:
     ``ts_text``, ``timestamp`` (null when the text is not valid) and the five
     values (null where absent or NaN).
     """
-    exploded = parsed.select(*keep, "payload", F.posexplode(_indexed(F.col("payload"))).alias("bar_no", "_bar"))
-    values = [
-        clean_number(F.try_element_at(F.col("payload").getField(name), F.col("_bar.key"))).alias(name)
-        for name in BAR_VALUES
-    ]
+    sorted_cols = [f"_sorted_{name}" for name in BAR_VALUES]
+    exploded = parsed.select(*keep, "payload", *sorted_cols, F.posexplode("_idx").alias("bar_no", "_bar"))
+    values = [_value_at(name, F.col("bar_no"), F.col("_bar.key")).alias(name) for name in BAR_VALUES]
     return exploded.select(
         *keep,
         F.col("bar_no").cast("int").alias("bar_no"),
@@ -118,11 +150,11 @@ def content_fingerprint(parsed: DataFrame) -> DataFrame:
     """
     payload = F.col("payload")
     bars = F.transform(
-        _indexed(payload),
-        lambda b: F.struct(
+        F.col("_idx"),
+        lambda b, i: F.struct(
             b["row_index"].alias("i"),
             parse_time_text(b["text"]).alias("t"),
-            *[clean_number(F.try_element_at(payload.getField(n), b["key"])).alias(n) for n in BAR_VALUES],
+            *[_value_at(n, i, b["key"]).alias(n) for n in BAR_VALUES],
         ),
     )
     return parsed.select(

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickvault.config import HORIZON_MINUTES, LOOKBACK
-from tickvault.functions.ticks import decode_tick
+from tickvault.functions.ticks import decode_ticks
 from tickvault.functions.timetext import plus_minutes, seconds_between
 from tickvault.operators.sequence import ordered_positions, prior_max, time_bucket, trailing_values
 
@@ -28,12 +28,7 @@ ARRIVAL_BUCKET_SECONDS = 60
 
 def decoded(ticks: DataFrame) -> DataFrame:
     """Each record with its decoded fields: reason (null when valid), timestamp, close."""
-    return ticks.withColumn("_t", decode_tick("value")).select(
-        "msg_offset", "series", "received_at", "value",
-        F.col("_t.reason").alias("reason"),
-        F.col("_t.timestamp").alias("timestamp"),
-        F.col("_t.close").alias("close"),
-    )
+    return decode_ticks(ticks.select("msg_offset", "series", "received_at", "value"))
 
 
 def valid(ticks: DataFrame) -> DataFrame:
