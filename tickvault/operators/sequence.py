@@ -15,6 +15,10 @@ together with a small per-bucket summary table:
 Every task then holds one bucket or one chunk, whatever the skew; the summary
 tables have one row per bucket and are joined back on the bucket key (Spark's
 adaptive execution broadcasts them when they turn out small).
+
+The rows and the summary are two passes over the same input, so by default
+the input is checkpointed first (see ``tickvault.session.materialize``) rather
+than computed twice.
 """
 
 from __future__ import annotations
@@ -24,6 +28,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tickvault.session import materialize
+
 
 def _cols(cols) -> list:
     return [F.col(c) if isinstance(c, str) else c for c in cols]
@@ -35,6 +41,7 @@ def ordered_positions(
     order: Sequence,
     bucket: Column,
     position_col: str = "position",
+    checkpoint_input: bool = True,
 ) -> DataFrame:
     """Add the 0-based position of each row within its ``keys`` group.
 
@@ -44,6 +51,8 @@ def ordered_positions(
     """
     keys = list(keys)
     b = df.withColumn("_bucket", bucket)
+    if checkpoint_input:
+        b = materialize(b)
     local = b.withColumn(
         "_local",
         F.row_number().over(Window.partitionBy(*keys, "_bucket").orderBy(*_cols(order))) - 1,
@@ -101,6 +110,7 @@ def prior_max(
     order: Sequence,
     bucket: Column,
     values: dict[str, str],
+    checkpoint_input: bool = True,
 ) -> DataFrame:
     """For each ``{value_col: out_col}``, add the greatest value among rows
     strictly earlier in ``order`` within the key (null for the first row).
@@ -110,6 +120,8 @@ def prior_max(
     """
     keys = list(keys)
     b = df.withColumn("_bucket", bucket)
+    if checkpoint_input:
+        b = materialize(b)
     w = Window.partitionBy(*keys, "_bucket").orderBy(*_cols(order)).rowsBetween(Window.unboundedPreceding, -1)
     within = b.select("*", *[F.max(v).over(w).alias(f"_in_{o}") for v, o in values.items()])
     earlier = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)

@@ -75,3 +75,13 @@ def ensure_spark_checkpointing(spark: SparkSession) -> None:
     """Make ``DataFrame.checkpoint`` and ML checkpoints write to the shared folder."""
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(f"{checkpoint_root(spark)}/rdd")
+
+
+def materialize(df):
+    """Compute ``df`` once and cut its lineage: a reliable checkpoint in the
+    shared checkpoint folder, for inputs that a job reads more than once.
+
+    Unlike a cache, the files survive the loss of an executor.
+    """
+    ensure_spark_checkpointing(df.sparkSession)
+    return df.checkpoint(eager=True)
