@@ -143,3 +143,16 @@ def test_daily_and_backfill_features(spark, folder):
     pending = {k for k in landed if k not in held}
     got = spark_rows(lake.lake_backfill_features(spark, folder), FEATURE_COLS)
     assert_same_rows(got, bm.lake_features(folder, pending), 2, rel=1e-9)
+
+
+def test_ingest_quarantine(spark, folder):
+    want = []
+    for o, s, p, m in bm.messages(folder):
+        for b in bm.bars(m):
+            if b[2] is None:
+                want.append((o, b[0], s, b[1], None, "bad_timestamp"))
+            elif any(v is None for v in b[3:]):
+                want.append((o, b[0], s, b[1], b[2], "missing_value"))
+    got = spark_rows(lake.ingest_quarantine(spark, folder),
+                     ["msg_offset", "row_index", "series", "ts_text", "timestamp", "reason"])
+    assert_same_rows(got, want, 2)

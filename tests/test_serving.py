@@ -18,6 +18,8 @@ CASES = [
      ["series", "timestamp", "actual_close", "predicted_close"], 2),
     (serving.forecast_error_daily, serving.FORECAST_ERROR_DAILY_SQL,
      ["series", "date", "n_pairs", "mae", "rmse", "bias"], 2),
+    (serving.forecast_coverage, serving.FORECAST_COVERAGE_SQL,
+     ["series", "date", "n_real", "n_forecast", "coverage"], 2),
 ]
 
 

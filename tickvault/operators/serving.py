@@ -124,3 +124,13 @@ def daily_error(pairs: DataFrame) -> DataFrame:
         F.sqrt(F.avg(diff * diff)).alias("rmse"),
         F.avg(diff).alias("bias"),
     )
+
+
+def coverage(pairs: DataFrame) -> DataFrame:
+    """Per (series, date) of real points: how many have a forecast for the same minute."""
+    real = pairs.where(F.col("actual_close").isNotNull())
+    covered = F.col("predicted_close").isNotNull()
+    return real.groupBy("series", F.to_date("timestamp").alias("date")).agg(
+        F.count(F.lit(1)).alias("n_real"),
+        F.count(F.when(covered, F.lit(1))).alias("n_forecast"),
+    ).withColumn("coverage", F.col("n_forecast") / F.col("n_real"))

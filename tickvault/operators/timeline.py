@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tickvault.config import SLICE_ROWS
 from tickvault.operators.clean import is_complete
 from tickvault.operators.sequence import ordered_positions
+from tickvault.session import materialize
 
 # Row ids per ordering bucket when numbering history rows: each task numbers
 # at most this many rows of one instrument.
@@ -55,13 +56,16 @@ def assign_slices(bars: DataFrame, slice_rows: int = SLICE_ROWS) -> DataFrame:
     )
 
 
-def rebase(df: DataFrame, ts_col: str, anchor: str, align: str) -> DataFrame:
+def rebase(df: DataFrame, ts_col: str, anchor: str, align: str, checkpoint_input: bool = False) -> DataFrame:
     """Shift each series in time, keeping spacing.
 
     ``align="end"`` moves the series' greatest timestamp to ``anchor``;
     ``align="start"`` moves its least. The per-series bound is an aggregate
-    (one row per series) joined back on ``series``.
+    (one row per series) joined back on ``series``. With ``checkpoint_input``
+    an expensive input is computed once for both passes.
     """
+    if checkpoint_input:
+        df = materialize(df)
     bound = F.max(ts_col) if align == "end" else F.min(ts_col)
     bounds = df.groupBy("series").agg(bound.alias("_bound"))
     shift = F.lit(anchor).cast("timestamp_ntz") - F.col("_bound")

@@ -79,6 +79,17 @@ def raw_load_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return L.key_conflicts(L.bars_of(_parsed(spark, data_dir)))
 
 
+def ingest_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bars the batch ingest sets aside instead of loading, with the reason.
+
+    Every bar of a non-empty message whose timestamp text is not valid
+    (``bad_timestamp``) or that lacks one of the five values
+    (``missing_value``), for monitoring the batch feed.
+    """
+    _, quarantined = L.raw_rows(L.bars_of(_parsed(spark, data_dir)))
+    return quarantined.select("msg_offset", "row_index", "series", "ts_text", "timestamp", "reason")
+
+
 def run_ingest(spark: SparkSession, topic_path: str, layout: LakeLayout,
                fmt: str = "parquet", max_files_per_trigger: int | None = None, **options) -> None:
     """Drain the batch topic into the lake, raw table and quarantine.

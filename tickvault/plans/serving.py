@@ -48,6 +48,11 @@ def forecast_error_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     return S.daily_error(S.actual_vs_predicted(_current(spark, data_dir)))
 
 
+def forecast_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of real points per instrument and day that have a forecast for the same minute."""
+    return S.coverage(S.actual_vs_predicted(_current(spark, data_dir)))
+
+
 # The same results in SQL over the put log.
 _CURRENT_CTE = r"""
 WITH last_put AS (
@@ -106,3 +111,10 @@ SELECT series, CAST("timestamp" AS DATE) AS date, count(*) AS n_pairs,
 FROM pairs WHERE actual_close IS NOT NULL AND predicted_close IS NOT NULL
 GROUP BY ALL
 """
+
+FORECAST_COVERAGE_SQL = _CURRENT_CTE + """
+SELECT series, CAST("timestamp" AS DATE) AS date, count(*) AS n_real,
+       count(predicted_close) AS n_forecast, count(predicted_close) / count(*) AS coverage
+FROM pairs WHERE actual_close IS NOT NULL
+GROUP BY ALL
+"""
