@@ -95,13 +95,26 @@ def test_publish_round_trips(spark, sf001):
         else:
             assert obj["close"] == src.close
     messages = h.publish_batches(spark, sf001).collect()
+    by_series = {}
+    for r in sorted(bars.values(), key=lambda r: r.row_id):
+        by_series.setdefault(r.series, []).append(r)
     seen = 0
     for msg in messages:
         obj = json.loads(msg.value)
         keys = sorted(obj["timestamp"], key=int)
         assert len(keys) == msg.n_rows <= 1440
         seen += msg.n_rows
-        first = bars[msg.first_row_id]
-        assert obj["timestamp"][keys[0]] == first.timestamp.strftime("%Y-%m-%d %H:%M:%S")
-        assert int(keys[0]) == msg.slice_index * 1440
+        rows = by_series[msg.series][msg.slice_index * 1440: msg.slice_index * 1440 + msg.n_rows]
+        assert rows[0].row_id == msg.first_row_id
+        assert [int(k) for k in keys] == list(range(msg.slice_index * 1440, msg.slice_index * 1440 + msg.n_rows))
+        for k, src in zip(keys, rows):
+            assert obj["timestamp"][k] == src.timestamp.strftime("%Y-%m-%d %H:%M:%S")
+            for name in ["open", "high", "low", "close", "volume"]:
+                want, got = getattr(src, name), obj[name][k]
+                if want is None or math.isnan(want):
+                    assert math.isnan(got)
+                else:
+                    assert got == want
     assert seen == len(bars)
+    full = [m for m in messages if m.n_rows < 1440]
+    assert len(full) <= len(by_series)

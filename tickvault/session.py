@@ -36,15 +36,13 @@ def apply_job_settings(spark: SparkSession) -> SparkSession:
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    Raises when the session names none: writing jobs need shared storage, and
-    a machine-local temporary folder would not survive a lost executor.
+    Falls back to the folder given to ``SparkContext.setCheckpointDir``.
+    Raises when there is neither: writing jobs need shared storage, and a
+    machine-local temporary folder would not survive a lost executor.
     """
     root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
     if not root:
-        try:
-            root = spark.conf.get("spark.checkpoint.dir")
-        except Exception:
-            root = None
+        root = spark.sparkContext.getCheckpointDir()
     if not root:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at shared storage "
@@ -58,16 +56,15 @@ def ensure_checkpoint_dir(spark: SparkSession, default: str) -> str:
     try:
         return checkpoint_root(spark)
     except RuntimeError:
-        spark.conf.set("spark.checkpoint.dir", default)
         spark.sparkContext.setCheckpointDir(default)
-        return default.rstrip("/")
+        return checkpoint_root(spark)
 
 
 def new_run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` under the shared checkpoint folder."""
     path = f"{checkpoint_root(spark)}/tickvault/{job}/{uuid.uuid4().hex}"
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(path.replace("file:", ""), exist_ok=True)
+    if "://" not in path and not path.startswith("file:"):
+        os.makedirs(path, exist_ok=True)
     return path
 
 
