@@ -118,3 +118,16 @@ def test_publish_round_trips(spark, sf001):
     assert seen == len(bars)
     full = [m for m in messages if m.n_rows < 1440]
     assert len(full) <= len(by_series)
+
+
+def test_backfill_rerun_finds_nothing(spark, sf01, tmp_path):
+    from tickvault.sources.tables import read_table
+    bars = read_table(spark, sf01, "minute_bars")
+    held = [read_table(spark, sf01, "warehouse_features")]
+    wh, pr = str(tmp_path / "warehouse"), str(tmp_path / "processed")
+    first = h.run_backfill(spark, bars, held, wh, pr)
+    assert first > 0
+    files = sorted(p.name for p in (tmp_path / "warehouse").rglob("*.parquet"))
+    assert h.run_backfill(spark, bars, held, wh, pr) == 0
+    assert sorted(p.name for p in (tmp_path / "warehouse").rglob("*.parquet")) == files
+    assert spark.read.parquet(pr).count() == first

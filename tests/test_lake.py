@@ -156,3 +156,16 @@ def test_ingest_quarantine(spark, folder):
     got = spark_rows(lake.ingest_quarantine(spark, folder),
                      ["msg_offset", "row_index", "series", "ts_text", "timestamp", "reason"])
     assert_same_rows(got, want, 2)
+
+
+def test_lake_backfill_rerun_finds_nothing(spark, sf01, tmp_path):
+    from tickvault.sinks.lake import LakeLayout
+    from tickvault.sources.tables import read_table, table_path
+    layout = LakeLayout(str(tmp_path / "ingest"))
+    lake.run_ingest(spark, table_path(sf01, "bar_messages"), layout)
+    held = [read_table(spark, sf01, "warehouse_features")]
+    wh, pr = str(tmp_path / "warehouse"), str(tmp_path / "processed")
+    first = lake.run_lake_backfill(spark, layout, held, wh, pr).count()
+    assert first > 0
+    assert lake.run_lake_backfill(spark, layout, held, wh, pr).count() == first
+    assert spark.read.parquet(pr).count() == first

@@ -23,7 +23,7 @@ from tickvault.operators.features import daily_bar_features
 from tickvault.operators.timeline import assign_slices, minute_gaps as _gaps, rebase, time_bounds
 from tickvault.schemas import FEATURE_ROW_COLUMNS
 from tickvault.session import new_run_dir
-from tickvault.sinks.tables import append_new_keys, overwrite_partitions
+from tickvault.sinks.tables import append_new_keys, overwrite_partitions, read_if_exists
 from tickvault.sinks.topics import publish
 from tickvault.sources.tables import read_table
 
@@ -193,11 +193,13 @@ def run_backfill(spark: SparkSession, bars: DataFrame, held: list[DataFrame],
     ``held`` are the warehouse tables whose (series, year, month, day)
     partitions count as done. Pending days are written each to its own
     warehouse partition (other partitions untouched) and appended to the
-    processed table (keys already stored are skipped). Returns the rows.
+    processed table (keys already stored are skipped). Partitions already in
+    ``warehouse_path`` count as done, so a rerun finds nothing pending.
+    Returns the number of rows written.
     """
     days = bars.select("series", F.to_date("timestamp").alias("date"))
     done = None
-    for table in held:
+    for table in [*held, read_if_exists(spark, warehouse_path)]:
         if table is not None:
             d = _warehouse_days(table)
             done = d if done is None else done.unionByName(d)
@@ -211,16 +213,17 @@ def run_backfill(spark: SparkSession, bars: DataFrame, held: list[DataFrame],
     overwrite_partitions(rows, warehouse_path, WAREHOUSE_PARTITIONS)
     append_new_keys(spark, rows.select(*FEATURE_ROW_COLUMNS), processed_path, ["series", "timestamp"],
                     stored=held)
+    written = rows.count()
     rows.unpersist()
-    return spark.read.parquet(warehouse_path).select(*DAY_COLUMNS)
+    return written
 
 
 def backfill_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Feature rows of every history day the warehouse lacks, written in one job."""
     run = new_run_dir(spark, "backfill_features")
     warehouse = read_table(spark, data_dir, "warehouse_features")
-    return run_backfill(spark, _bars(spark, data_dir), [warehouse],
-                        f"{run}/warehouse", f"{run}/processed")
+    run_backfill(spark, _bars(spark, data_dir), [warehouse], f"{run}/warehouse", f"{run}/processed")
+    return spark.read.parquet(f"{run}/warehouse").select(*DAY_COLUMNS)
 
 
 BACKFILL_FEATURES_SQL = _DAILY_FEATURES_CTE + """
