@@ -72,7 +72,7 @@ def gbt(features_col: str = "vector", label_col: str = "label", rounds: int = GB
     return GBTRegressor(
         featuresCol=features_col, labelCol=label_col, predictionCol="prediction",
         maxIter=rounds, maxDepth=GBT_DEPTH, stepSize=GBT_STEP, lossType="squared", seed=SPLIT_SEED,
-        cacheNodeIds=True, checkpointInterval=10,
+        checkpointInterval=10,
     )
 
 
