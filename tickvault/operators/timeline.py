@@ -42,15 +42,19 @@ def minute_gaps(clean: DataFrame) -> DataFrame:
     )
 
 
-def history_positions(bars: DataFrame, position_col: str = "row_index") -> DataFrame:
-    """Position of each history row within its series in row_id order, from 0."""
+def history_positions(bars: DataFrame, position_col: str = "row_index", checkpoint_input: bool = False) -> DataFrame:
+    """Position of each history row within its series in row_id order, from 0.
+
+    ``bars`` is normally a table scan, which is cheaper to read twice than to
+    checkpoint; pass ``checkpoint_input`` for a derived input.
+    """
     bucket = F.floor(F.col("row_id") / F.lit(ROW_ID_BUCKET))
-    return ordered_positions(bars, ["series"], ["row_id"], bucket, position_col)
+    return ordered_positions(bars, ["series"], ["row_id"], bucket, position_col, checkpoint_input)
 
 
-def assign_slices(bars: DataFrame, slice_rows: int = SLICE_ROWS) -> DataFrame:
+def assign_slices(bars: DataFrame, slice_rows: int = SLICE_ROWS, checkpoint_input: bool = False) -> DataFrame:
     """Add row_index and slice_index = row_index div ``slice_rows`` per series."""
-    positioned = history_positions(bars)
+    positioned = history_positions(bars, checkpoint_input=checkpoint_input)
     return positioned.withColumn(
         "slice_index", F.floor(F.col("row_index") / F.lit(slice_rows)).cast("long")
     )
