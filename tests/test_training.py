@@ -122,3 +122,16 @@ def test_lookback_forecaster_reloads(spark, sf001, tmp_path):
     b = M.score_windows(M.load_model(path), windows).select("series", "timestamp", "prediction").collect()
     assert sorted(a) == sorted(b)
     assert all(math.isfinite(r.prediction) for r in a)
+
+
+def test_holdout_rmse_law(spark):
+    # the held-out predictions of a fit give exactly the reported error
+    rows = _made_up_month(spark, 400)
+    model, train, test = M.fit_month(rows, rounds=8)
+    preds = model.transform(test).select("label", "prediction").collect()
+    by_hand = math.sqrt(sum((p.prediction - p.label) ** 2 for p in preds) / len(preds))
+    assert math.isclose(M.rmse(model.transform(test)), by_hand, rel_tol=1e-12)
+    again, _, test2 = M.fit_month(rows, rounds=8)
+    assert sorted(again.transform(test2).select("prediction").collect()) == sorted(
+        model.transform(test).select("prediction").collect())
+    assert train.count() + test.count() == rows.count()
