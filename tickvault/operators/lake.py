@@ -27,15 +27,18 @@ from tickvault.operators.sequence import prior_max
 OFFSET_BUCKET = 1 << 20
 
 
-def with_payload(messages: DataFrame) -> DataFrame:
+def with_payload(messages: DataFrame, values: bool = True) -> DataFrame:
     """Add the parsed payload (six maps) and the sorted bar index of each message.
 
     Both are computed once per message (see ``with_computed``); ``_idx`` is
-    the array of ``struct<row_index, key, text>`` sorted by row index.
+    the array of ``struct<row_index, key, text>`` sorted by row index. With
+    ``values`` each value map is also sorted (``_sorted_<name>``), which the
+    operators that read bar values need; message-level operators (manifest,
+    landing) do without.
     """
     parsed = with_computed(messages, {"payload": parse_payload("value")})
     columns = {f"_sorted_{name}": _sorted_values(F.col("payload").getField(name)) for name in BAR_VALUES}
-    return with_computed(parsed, {"_idx": _indexed(F.col("payload")), **columns})
+    return with_computed(parsed, {"_idx": _indexed(F.col("payload")), **(columns if values else {})})
 
 
 def _sorted_values(column_map: Column) -> Column:

@@ -27,8 +27,8 @@ DAY_COLUMNS = ["series", "year", "month", "day", *FEATURE_ROW_COLUMNS[1:]]
 LAKE_HEADER = "timestamp,open,high,low,close,volume"
 
 
-def _parsed(spark, data_dir) -> DataFrame:
-    return L.with_payload(read_table(spark, data_dir, "bar_messages"))
+def _parsed(spark, data_dir, values: bool = True) -> DataFrame:
+    return L.with_payload(read_table(spark, data_dir, "bar_messages"), values)
 
 
 def unpack_batches(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,28 +40,26 @@ def unpack_batches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def batch_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bar count, first and last bar, and named partition of each message."""
-    return L.manifest(_parsed(spark, data_dir))
+    return L.manifest(_parsed(spark, data_dir, values=False))
 
 
 def lake_landing(spark: SparkSession, data_dir: str) -> DataFrame:
     """The partitions messages land in under the write-once, last-bar-date rule."""
-    return L.landing(L.manifest(_parsed(spark, data_dir)))
+    return L.landing(L.manifest(_parsed(spark, data_dir, values=False)))
 
 
 def lake_contents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every bar stored in the lake, with the partition it is filed under."""
-    parsed = _parsed(spark, data_dir)
-    landed = L.landing(L.manifest(parsed))
-    return L.landed_bars(parsed, landed).select(
+    landed = L.landing(L.manifest(_parsed(spark, data_dir, values=False)))
+    return L.landed_bars(_parsed(spark, data_dir), landed).select(
         "series", "year", "month", "day", "msg_offset", "row_index", "timestamp", *BAR_VALUES
     )
 
 
 def render_lake_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each landed partition as CSV lines: the header, then bars by row index."""
-    parsed = _parsed(spark, data_dir)
-    landed = L.landing(L.manifest(parsed))
-    return L.csv_lines(L.landed_bars(parsed, landed), landed, LAKE_HEADER)
+    landed = L.landing(L.manifest(_parsed(spark, data_dir, values=False)))
+    return L.csv_lines(L.landed_bars(_parsed(spark, data_dir), landed), landed, LAKE_HEADER)
 
 
 def resent_batches(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,7 +69,7 @@ def resent_batches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lost_slices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Row-index gaps between consecutive messages of an instrument."""
-    return L.index_gaps(L.manifest(_parsed(spark, data_dir)))
+    return L.index_gaps(L.manifest(_parsed(spark, data_dir, values=False)))
 
 
 def raw_load_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
