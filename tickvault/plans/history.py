@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tickvault.config import HISTORY_ANCHOR
 from tickvault.functions.batches import pack_slice
@@ -21,13 +22,22 @@ from tickvault.operators.clean import clean_bars as _clean
 from tickvault.operators.clean import constraint_violations
 from tickvault.operators.features import daily_bar_features
 from tickvault.operators.timeline import assign_slices, minute_gaps as _gaps, rebase, time_bounds
-from tickvault.schemas import FEATURE_ROW_COLUMNS
+from tickvault.schemas import FEATURE_ROW_COLUMNS, PROCESSED_FEATURES, WAREHOUSE_FEATURES
 from tickvault.session import new_run_dir
-from tickvault.sinks.tables import append_new_keys, overwrite_partitions, read_if_exists
+from tickvault.sinks.tables import append_new_keys, overwrite_partitions, read_if_exists, read_or_empty
 from tickvault.sinks.topics import publish
 from tickvault.sources.tables import read_table
 
 WAREHOUSE_PARTITIONS = ["series", "year", "month", "day"]
+
+# Published messages, as written to a file topic.
+TICK_TOPIC = T.StructType([T.StructField("row_id", T.LongType()), T.StructField("series", T.StringType()),
+                           T.StructField("value", T.StringType())])
+BATCH_TOPIC = T.StructType([
+    T.StructField("series", T.StringType()), T.StructField("slice_index", T.LongType()),
+    T.StructField("n_rows", T.IntegerType()), T.StructField("first_row_id", T.LongType()),
+    T.StructField("value", T.StringType()),
+])
 DAY_COLUMNS = ["series", "year", "month", "day", *FEATURE_ROW_COLUMNS[1:]]
 
 
@@ -223,7 +233,7 @@ def backfill_features(spark: SparkSession, data_dir: str) -> DataFrame:
     run = new_run_dir(spark, "backfill_features")
     warehouse = read_table(spark, data_dir, "warehouse_features")
     run_backfill(spark, _bars(spark, data_dir), [warehouse], f"{run}/warehouse", f"{run}/processed")
-    return spark.read.parquet(f"{run}/warehouse").select(*DAY_COLUMNS)
+    return read_or_empty(spark, f"{run}/warehouse", WAREHOUSE_FEATURES).select(*DAY_COLUMNS)
 
 
 BACKFILL_FEATURES_SQL = _DAILY_FEATURES_CTE + """
@@ -241,7 +251,7 @@ def processed_table_append(spark: SparkSession, data_dir: str) -> DataFrame:
     stored = read_table(spark, data_dir, "warehouse_features")
     rows = bar_features(spark, data_dir)
     append_new_keys(spark, rows, f"{run}/processed", ["series", "timestamp"], stored=[stored])
-    return spark.read.parquet(f"{run}/processed").select(*FEATURE_ROW_COLUMNS)
+    return read_or_empty(spark, f"{run}/processed", PROCESSED_FEATURES)
 
 
 PROCESSED_TABLE_APPEND_SQL = BAR_FEATURES_SQL.replace(
@@ -261,7 +271,7 @@ def publish_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish every history row as a tick message keyed by instrument."""
     topic = f"{new_run_dir(spark, 'publish_ticks')}/tick_topic"
     publish(tick_messages_of(_bars(spark, data_dir)), topic, ["row_id"])
-    return spark.read.parquet(topic).select("row_id", "series", "value")
+    return read_or_empty(spark, topic, TICK_TOPIC)
 
 
 def batch_messages_of(bars: DataFrame) -> DataFrame:
@@ -283,4 +293,4 @@ def publish_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish each instrument's history as consecutive 1,440-row slice messages."""
     topic = f"{new_run_dir(spark, 'publish_batches')}/batch_topic"
     publish(batch_messages_of(_bars(spark, data_dir)), topic, ["slice_index"])
-    return spark.read.parquet(topic).select("series", "slice_index", "n_rows", "first_row_id", "value")
+    return read_or_empty(spark, topic, BATCH_TOPIC)

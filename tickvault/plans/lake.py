@@ -14,10 +14,10 @@ from pyspark.sql import functions as F
 from tickvault.config import BAR_VALUES
 from tickvault.operators import lake as L
 from tickvault.operators.features import clean_and_featurize
-from tickvault.schemas import BAR_MESSAGES, FEATURE_ROW_COLUMNS
+from tickvault.schemas import BAR_MESSAGES, FEATURE_ROW_COLUMNS, LANDING_LOG, RAW_BARS, WAREHOUSE_FEATURES
 from tickvault.session import new_run_dir
 from tickvault.sinks.lake import LakeLayout, land_batch, read_lake
-from tickvault.sinks.tables import append_new_keys, overwrite_partitions, read_if_exists
+from tickvault.sinks.tables import append_new_keys, overwrite_partitions, read_if_exists, read_or_empty
 from tickvault.sources.tables import read_table, table_path
 from tickvault.sources.topics import read_topic_stream
 from tickvault.functions.timetext import parse_time_text
@@ -108,8 +108,15 @@ def run_ingest(spark: SparkSession, topic_path: str, layout: LakeLayout,
 
 
 def read_raw(spark: SparkSession, layout: LakeLayout) -> DataFrame:
-    raw = spark.read.parquet(layout.raw)
-    return raw.select("series", "timestamp", *BAR_VALUES, "msg_offset", "row_index")
+    return read_or_empty(spark, layout.raw, RAW_BARS)
+
+
+def read_landing_log(spark: SparkSession, layout: LakeLayout) -> DataFrame:
+    return read_or_empty(spark, layout.landing_log, LANDING_LOG)
+
+
+def read_warehouse(spark: SparkSession, path: str) -> DataFrame:
+    return read_or_empty(spark, path, WAREHOUSE_FEATURES).select(*DAY_COLUMNS)
 
 
 def ingest_batches(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -134,8 +141,8 @@ def _write_features(spark: SparkSession, rows: DataFrame, warehouse_path: str, p
 
 
 def latest_landed_day(spark: SparkSession, layout: LakeLayout):
-    """The greatest partition date in the landing log."""
-    log = spark.read.parquet(layout.landing_log)
+    """The greatest partition date in the landing log (None when nothing landed)."""
+    log = read_landing_log(spark, layout)
     row = log.select(F.max(F.make_date("year", "month", "day")).alias("d")).first()
     return row["d"]
 
@@ -146,13 +153,16 @@ def run_daily_features(spark: SparkSession, layout: LakeLayout, day, warehouse_p
 
     Reads only that day's lake partitions, overwrites only that day's
     warehouse partitions and appends new keys to the processed table; the
-    rows are computed once (persisted) for both writes.
+    rows are computed once (persisted) for both writes. With no day (nothing
+    landed) there is nothing to do.
     """
+    if day is None:
+        return read_warehouse(spark, warehouse_path)
     lake = read_lake(spark, layout.lake).where(
         (F.col("year") == day.year) & (F.col("month") == day.month) & (F.col("day") == day.day)
     )
     _write_features(spark, _lake_features(lake), warehouse_path, processed_path, stored or [])
-    out = spark.read.parquet(warehouse_path)
+    out = read_warehouse(spark, warehouse_path)
     return out.where(
         (F.col("year") == day.year) & (F.col("month") == day.month) & (F.col("day") == day.day)
     ).select(*DAY_COLUMNS)
@@ -171,7 +181,7 @@ def daily_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_lake_backfill(spark: SparkSession, layout: LakeLayout, held: list, warehouse_path: str,
                       processed_path: str) -> DataFrame:
     """Feature every landed partition the warehouse tables in ``held`` lack."""
-    log = spark.read.parquet(layout.landing_log).select(*LAKE_PARTITIONS)
+    log = read_landing_log(spark, layout).select(*LAKE_PARTITIONS)
     pending = log
     for table in [*held, read_if_exists(spark, warehouse_path)]:
         if table is not None:
@@ -179,7 +189,7 @@ def run_lake_backfill(spark: SparkSession, layout: LakeLayout, held: list, wareh
     lake = read_lake(spark, layout.lake).join(pending, LAKE_PARTITIONS, "left_semi")
     rows = _lake_features(lake)
     _write_features(spark, rows, warehouse_path, processed_path, held)
-    return spark.read.parquet(warehouse_path).select(*DAY_COLUMNS)
+    return read_warehouse(spark, warehouse_path)
 
 
 def lake_backfill_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -189,4 +199,4 @@ def lake_backfill_features(spark: SparkSession, data_dir: str) -> DataFrame:
     run_ingest(spark, table_path(data_dir, "bar_messages"), layout)
     held = [read_table(spark, data_dir, "warehouse_features")]
     run_lake_backfill(spark, layout, held, f"{run}/warehouse", f"{run}/processed")
-    return spark.read.parquet(f"{run}/warehouse").select(*DAY_COLUMNS)
+    return read_warehouse(spark, f"{run}/warehouse")

@@ -78,3 +78,30 @@ FEATURE_ROW_COLUMNS = [
     "series", "timestamp", "open", "high", "low", "close", "volume",
     "price_avg", "price_change", "moving_avg", "volatility", "future_close",
 ]
+
+# Raw bar table written by the ingest job (partitioned by date and batch id).
+RAW_BARS = _struct(
+    ("series", _S), ("timestamp", _NTZ),
+    ("open", _D), ("high", _D), ("low", _D), ("close", _D), ("volume", _D),
+    ("msg_offset", _L), ("row_index", _L),
+)
+
+# Landing log of the lake: one row per landed partition.
+LANDING_LOG = _struct(
+    ("series", _S), ("year", _I), ("month", _I), ("day", _I),
+    ("msg_offset", _L), ("n_rows", _I), ("path", _S), ("batch_id", _I),
+)
+
+# Feature rows of the processed table.
+PROCESSED_FEATURES = _struct(*[(name, WAREHOUSE_FEATURES[name].dataType) for name in FEATURE_ROW_COLUMNS])
+
+# Put logs written by the live jobs.
+LOOKBACK_WINDOWS = T.StructType([
+    T.StructField("msg_offset", _L), T.StructField("series", _S), T.StructField("timestamp", _NTZ),
+    T.StructField("closes", T.ArrayType(_D)), T.StructField("batch_id", _I),
+])
+REAL_PUTS = _struct(
+    ("series", _S), ("timestamp", _NTZ), ("close", _D), ("msg_offset", _L), ("received_at", _NTZ), ("batch_id", _I),
+)
+PRED_PUTS = REAL_PUTS
+LATEST_PUTS = REAL_PUTS

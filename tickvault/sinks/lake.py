@@ -28,10 +28,13 @@ from pyspark.sql import types as T
 
 from tickvault.config import BAR_VALUES
 from tickvault.operators.lake import bars_of, landing, manifest, raw_rows, with_payload
-from tickvault.schemas import LAKE_CSV
+from tickvault.schemas import LAKE_CSV, LANDING_LOG, RAW_BARS
 from tickvault.sinks.tables import overwrite_partitions, read_if_exists
 
 LAKE_PARTITIONS = ["series", "year", "month", "day"]
+# The raw table as stored: its columns plus the partition columns.
+RAW_STORED = T.StructType([*RAW_BARS.fields, T.StructField("date", T.DateType()),
+                           T.StructField("batch_id", T.IntegerType())])
 CSV_OPTIONS = {"header": "true", "nullValue": "nan", "nanValue": "nan"}
 
 
@@ -71,7 +74,7 @@ def land_batch(spark: SparkSession, records: DataFrame, batch_id: int, layout: L
     parsed = with_payload(records).persist()
     try:
         candidates = landing(manifest(parsed))
-        earlier = _others(read_if_exists(spark, layout.landing_log), batch_id)
+        earlier = _others(read_if_exists(spark, layout.landing_log, LANDING_LOG), batch_id)
         if earlier is not None:
             candidates = candidates.join(earlier.select(*LAKE_PARTITIONS), LAKE_PARTITIONS, "left_anti")
         candidates = candidates.persist()
@@ -87,7 +90,7 @@ def land_batch(spark: SparkSession, records: DataFrame, batch_id: int, layout: L
 
         kept, quarantined = raw_rows(bars)
         kept = kept.withColumn("date", F.to_date("timestamp"))
-        stored = _others(read_if_exists(spark, layout.raw), batch_id)
+        stored = _others(read_if_exists(spark, layout.raw, RAW_STORED), batch_id)
         if stored is not None:
             dates = kept.select("date").distinct()
             held = stored.join(dates, "date", "left_semi").select("series", "timestamp")

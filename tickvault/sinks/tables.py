@@ -32,6 +32,15 @@ def read_if_exists(spark: SparkSession, path: str, schema: StructType | None = N
         return None
 
 
+def read_or_empty(spark: SparkSession, path: str, schema: StructType, fmt: str = "parquet") -> DataFrame:
+    """Read a table written by these sinks with its declared schema; an empty
+    table when the job has written nothing there yet."""
+    df = read_if_exists(spark, path, schema, fmt)
+    if df is None:
+        df = spark.createDataFrame([], schema)
+    return df.select(*schema.fieldNames())
+
+
 def overwrite_partitions(df: DataFrame, path: str, partition_cols: Sequence[str],
                          fmt: str = "parquet", **options) -> None:
     """Replace the partitions of ``path`` that ``df`` has rows for."""
