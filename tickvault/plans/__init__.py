@@ -1,0 +1,21 @@
+"""The named queries and jobs, each a function of ``(spark, data_dir)``."""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tickvault.plans import history, lake, live, serving, ticks, training
+
+Query = Callable[[SparkSession, str], DataFrame]
+
+
+def catalog() -> dict[str, Query]:
+    """Every query by name, for the command-line runner."""
+    modules = [history, lake, training, ticks, live, serving]
+    found: dict[str, Query] = {}
+    for module in modules:
+        for name in getattr(module, "QUERIES", ()):
+            found[name] = getattr(module, name)
+    return found

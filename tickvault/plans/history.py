@@ -294,3 +294,20 @@ def publish_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     topic = f"{new_run_dir(spark, 'publish_batches')}/batch_topic"
     publish(batch_messages_of(_bars(spark, data_dir)), topic, ["slice_index"])
     return read_or_empty(spark, topic, BATCH_TOPIC)
+
+
+# The queries this module offers, by name.
+QUERIES = (
+    "clean_bars",
+    "bar_features",
+    "bar_constraint_violations",
+    "series_time_bounds",
+    "minute_gaps",
+    "slice_batches",
+    "rebase_history",
+    "pending_days",
+    "backfill_features",
+    "processed_table_append",
+    "publish_ticks",
+    "publish_batches",
+)

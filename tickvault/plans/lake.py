@@ -200,3 +200,20 @@ def lake_backfill_features(spark: SparkSession, data_dir: str) -> DataFrame:
     held = [read_table(spark, data_dir, "warehouse_features")]
     run_lake_backfill(spark, layout, held, f"{run}/warehouse", f"{run}/processed")
     return read_warehouse(spark, f"{run}/warehouse")
+
+
+# The queries this module offers, by name.
+QUERIES = (
+    "unpack_batches",
+    "batch_manifest",
+    "lake_landing",
+    "lake_contents",
+    "render_lake_csv",
+    "resent_batches",
+    "lost_slices",
+    "raw_load_conflicts",
+    "ingest_batches",
+    "daily_features",
+    "lake_backfill_features",
+    "ingest_quarantine",
+)

@@ -118,3 +118,16 @@ SELECT series, CAST("timestamp" AS DATE) AS date, count(*) AS n_real,
 FROM pairs WHERE actual_close IS NOT NULL
 GROUP BY ALL
 """
+
+
+# The queries this module offers, by name.
+QUERIES = (
+    "serving_current_rows",
+    "latest_point",
+    "recent_points",
+    "live_values",
+    "actual_vs_predicted",
+    "chart_payload",
+    "forecast_error_daily",
+    "forecast_coverage",
+)

@@ -196,3 +196,16 @@ def batch_tick_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
         plus_minutes("timestamp", HORIZON_MINUTES).alias("forecast_timestamp"),
         F.col("prediction").alias("close"),
     )
+
+
+# The queries this module offers, by name.
+QUERIES = (
+    "warehouse_latest_month",
+    "assemble_training_rows",
+    "train_test_split",
+    "monthly_retrain",
+    "holdout_predictions",
+    "retrain_every_month",
+    "fit_lookback_model",
+    "batch_tick_forecast",
+)
