@@ -131,3 +131,17 @@ def test_backfill_rerun_finds_nothing(spark, sf01, tmp_path):
     assert h.run_backfill(spark, bars, held, wh, pr) == 0
     assert sorted(p.name for p in (tmp_path / "warehouse").rglob("*.parquet")) == files
     assert spark.read.parquet(pr).count() == first
+
+
+def test_pack_and_encode_special_numbers(spark):
+    # made-up bars with infinite, NaN and missing prices
+    inf, nan = float("inf"), float("nan")
+    rows = [(i, "S", dt.datetime(2024, 12, 1, 0, i), o, 2.0, 1.0, c, 0.0)
+            for i, (o, c) in enumerate([(inf, 1.0), (nan, -inf), (None, 3.0), (1.5e-05, 1.23456789e7)])]
+    bars = _bars_df(spark, rows)
+    msg = h.batch_messages_of(bars).collect()[0]
+    obj = json.loads(msg.value)
+    assert obj["open"]["0"] == inf and math.isnan(obj["open"]["1"]) and math.isnan(obj["open"]["2"])
+    assert obj["close"]["1"] == -inf and obj["open"]["3"] == 1.5e-05 and obj["close"]["3"] == 1.23456789e7
+    ticks = {r.row_id: json.loads(r.value) for r in h.tick_messages_of(bars).collect()}
+    assert ticks[1]["close"] == -inf and ticks[0]["close"] == 1.0 and ticks[3]["close"] == 1.23456789e7

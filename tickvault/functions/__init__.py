@@ -2,10 +2,10 @@
 
 from tickvault.functions.timetext import format_time, parse_time_text, seconds_between
 from tickvault.functions.ticks import decode_ticks, encode_tick, parse_close_text
-from tickvault.functions.batches import explode_bars, pack_slice, parse_payload
+from tickvault.functions.batches import pack_slice, parse_payload
 
 __all__ = [
     "format_time", "parse_time_text", "seconds_between",
     "decode_ticks", "encode_tick", "parse_close_text",
-    "explode_bars", "pack_slice", "parse_payload",
+    "pack_slice", "parse_payload",
 ]

@@ -12,8 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tickvault.config import BAR_VALUES
-from tickvault.functions.timetext import format_time, parse_time_text
+from tickvault.functions.timetext import format_time
 from tickvault.schemas import BATCH_PAYLOAD
 
 
@@ -31,53 +30,17 @@ def clean_number(c: Column) -> Column:
     return F.when(~F.isnan(c), c)
 
 
-def indexed_times(payload) -> Column:
-    """The timestamp map as an array of ``struct<row_index, text>``, sorted by index.
-
-    Keys are compared as integers, so "9" precedes "10".
-    """
-    entries = F.map_entries(_col(payload).getField("timestamp"))
-    pairs = F.transform(
-        entries,
-        lambda e: F.struct(e["key"].try_cast("long").alias("row_index"), e["value"].alias("text")),
-    )
-    return F.array_sort(pairs)
-
-
 def bar_count(payload) -> Column:
     """Number of bars: keys of the timestamp map (0 for an empty or absent map)."""
     return F.coalesce(F.size(_col(payload).getField("timestamp")), F.lit(0)).cast("int")
 
 
-def explode_bars(df, payload_col: str = "payload", keep=()):
-    """One row per key of the timestamp map, with the values under that key.
-
-    Returns ``keep`` columns plus row_index, ts_text, timestamp (parsed, null
-    if not valid text) and the five values (null where absent or NaN).
-    """
-    p = F.col(payload_col)
-    exploded = df.select(
-        *keep, p, F.explode(p.getField("timestamp")).alias("index_text", "ts_text")
-    )
-    values = [
-        clean_number(F.try_element_at(F.col(payload_col).getField(name), F.col("index_text"))).alias(name)
-        for name in BAR_VALUES
-    ]
-    return exploded.select(
-        *keep,
-        F.col("index_text").try_cast("long").alias("row_index"),
-        F.col("ts_text"),
-        parse_time_text(F.col("ts_text")).alias("timestamp"),
-        *values,
-    )
-
-
 def pack_slice(row_index, ts, values: dict) -> Column:
     """Aggregate expression: pack the bars of a group into one message value.
 
     ``values`` maps column name to column. Nulls and NaN are written as the
-    literal ``NaN``; timestamps as ``yyyy-MM-dd HH:mm:ss`` text. Entries are
-    ordered by row index.
+    literal ``NaN``, infinities as ``Infinity``; timestamps as
+    ``yyyy-MM-dd HH:mm:ss`` text. Entries are ordered by row index.
     """
     rows = F.array_sort(
         F.collect_list(
@@ -88,10 +51,12 @@ def pack_slice(row_index, ts, values: dict) -> Column:
             )
         )
     )
+
     def entries(name: str) -> Column:
         return F.transform(rows, lambda r: F.struct(r["i"].cast("string"), r[name]))
 
     maps = [F.map_from_entries(entries(name)).alias(name) for name in ["timestamp", *values.keys()]]
     text = F.to_json(F.struct(*maps))
-    # The JSON writer quotes NaN; messages carry it as a bare literal.
-    return F.regexp_replace(text, r':"NaN"', ":NaN")
+    # The JSON writer quotes NaN and infinities; messages carry them as bare
+    # literals so that they read back as numbers.
+    return F.regexp_replace(text, r':"(NaN|-?Infinity)"', ":$1")
