@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tickvault.functions.timetext import format_time
 from tickvault.schemas import BATCH_PAYLOAD
@@ -20,9 +21,17 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def parse_payload(value) -> Column:
-    """Parse a message value into a struct of six maps."""
-    return F.from_json(_col(value), BATCH_PAYLOAD)
+def parse_payload(value, timestamps_only: bool = False) -> Column:
+    """Parse a message value into a struct of six maps.
+
+    With ``timestamps_only`` only the timestamp map is built; the parser skips
+    the value maps, which message-level work (counts, first and last bar)
+    does not need.
+    """
+    schema = BATCH_PAYLOAD
+    if timestamps_only:
+        schema = T.StructType([BATCH_PAYLOAD["timestamp"]])
+    return F.from_json(_col(value), schema)
 
 
 def clean_number(c: Column) -> Column:

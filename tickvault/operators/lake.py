@@ -36,7 +36,7 @@ def with_payload(messages: DataFrame, values: bool = True) -> DataFrame:
     operators that read bar values need; message-level operators (manifest,
     landing) do without.
     """
-    parsed = with_computed(messages, {"payload": parse_payload("value")})
+    parsed = with_computed(messages, {"payload": parse_payload("value", timestamps_only=not values)})
     columns = {f"_sorted_{name}": _sorted_values(F.col("payload").getField(name)) for name in BAR_VALUES}
     return with_computed(parsed, {"_idx": _indexed(F.col("payload")), **(columns if values else {})})
 
