@@ -46,3 +46,31 @@ def test_daily_features_rerun_replaces_the_day(spark, sf01, tmp_path):
     assert first == second > 0
     assert spark.read.parquet(wh).count() == first
     assert spark.read.parquet(pr).count() == first
+
+
+def test_put_log_compaction_keeps_current_rows(spark, tmp_path):
+    from pyspark.sql import functions as F
+    from tickvault.schemas import REAL_PUTS
+    from tickvault.sinks import putlog
+    log, snaps = str(tmp_path / "log"), str(tmp_path / "snapshots")
+    t0 = dt.datetime(2024, 12, 1)
+
+    def put(batch, rows):
+        df = spark.createDataFrame(
+            [("S", t0 + dt.timedelta(minutes=m), float(c), off, t0 + dt.timedelta(seconds=off), batch)
+             for m, c, off in rows], REAL_PUTS)
+        overwrite_partitions(df, log, ["batch_id"])
+
+    keys, order, values = ["series", "timestamp"], ["received_at", "msg_offset"], ["close", "msg_offset"]
+    put(0, [(0, 1, 1), (1, 2, 2)])
+    put(1, [(0, 5, 3)])
+    assert putlog.compact(spark, log, snaps, REAL_PUTS, keys, order) == 1
+    assert putlog.compact(spark, log, snaps, REAL_PUTS, keys, order) is None
+    put(2, [(1, 7, 4), (2, 8, 5)])
+    want = sorted(putlog.resolve_last_put(spark.read.parquet(log), keys, order, values).collect())
+    got = sorted(putlog.current(spark, log, snaps, REAL_PUTS, keys, order, values).collect())
+    assert got == want
+    assert sorted(r.close for r in got) == [5.0, 7.0, 8.0]
+    assert putlog.compact(spark, log, snaps, REAL_PUTS, keys, order) == 2
+    again = sorted(putlog.current(spark, log, snaps, REAL_PUTS, keys, order, values).collect())
+    assert again == want
