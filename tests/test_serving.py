@@ -20,6 +20,8 @@ CASES = [
      ["series", "date", "n_pairs", "mae", "rmse", "bias"], 2),
     (serving.forecast_coverage, serving.FORECAST_COVERAGE_SQL,
      ["series", "date", "n_real", "n_forecast", "coverage"], 2),
+    (serving.forecast_lead_time, serving.FORECAST_LEAD_TIME_SQL,
+     ["series", "date", "n_pairs", "mean_lead_seconds", "min_lead_seconds", "max_lead_seconds"], 2),
 ]
 
 
@@ -42,3 +44,16 @@ def test_chart_payload(spark, folder):
     got = {r.series: ([tuple(p) for p in r.data], [tuple(p) for p in r.predict_data])
            for r in serving.chart_payload(spark, folder).collect()}
     assert got == want
+
+
+def test_price_cells_round_trip(spark):
+    from pyspark.sql import functions as F
+    from tickvault.functions.cells import decode_price_cell, encode_price_cell
+    values = [101.23, 1.5e-05, 12345678.9, -0.0, 3e300, float("nan"), None]
+    df = spark.createDataFrame([(v,) for v in values], "price double")
+    out = df.select("price", decode_price_cell(encode_price_cell("price")).alias("back")).collect()
+    for r in out:
+        if r.price is None or r.price != r.price:
+            assert r.back is None
+        else:
+            assert r.back == r.price

@@ -134,3 +134,29 @@ def coverage(pairs: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("n_real"),
         F.count(F.when(covered, F.lit(1))).alias("n_forecast"),
     ).withColumn("coverage", F.col("n_forecast") / F.col("n_real"))
+
+
+def lead_times(puts: DataFrame) -> DataFrame:
+    """How long before a real point its forecast was written, per series and day.
+
+    For each (series, minute) with a current real row and a current forecast
+    row (valid timestamps; the greatest put_id per key and per minute), lead =
+    written_at of the real put minus written_at of the forecast put, in
+    seconds. Aggregated per (series, date): count, mean, least and greatest.
+    """
+    last = F.max(F.struct("put_id", "time_cell", "written_at")).alias("_p")
+    cur = puts.groupBy("table_name", "series", "row_key").agg(last).select(
+        "table_name", "series", F.col("_p.put_id").alias("put_id"),
+        parse_time_text(F.col("_p.time_cell")).alias("timestamp"), F.col("_p.written_at").alias("written_at"),
+    ).where(F.col("timestamp").isNotNull())
+    side = F.struct("put_id", "written_at")
+    pairs = cur.groupBy("series", "timestamp").agg(
+        _side(REAL_TABLE, side).alias("_r"), _side(PRED_TABLE, side).alias("_p")
+    ).where(F.col("_r").isNotNull() & F.col("_p").isNotNull())
+    lead = F.timestamp_diff("MICROSECOND", F.col("_p.written_at"), F.col("_r.written_at")) / F.lit(1_000_000.0)
+    return pairs.groupBy("series", F.to_date("timestamp").alias("date")).agg(
+        F.count(F.lit(1)).alias("n_pairs"),
+        F.avg(lead).alias("mean_lead_seconds"),
+        F.min(lead).alias("min_lead_seconds"),
+        F.max(lead).alias("max_lead_seconds"),
+    )

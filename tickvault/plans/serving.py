@@ -53,6 +53,11 @@ def forecast_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return S.coverage(S.actual_vs_predicted(_current(spark, data_dir)))
 
 
+def forecast_lead_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long before each real point its forecast was written, per instrument and day."""
+    return S.lead_times(read_table(spark, data_dir, "serving_puts"))
+
+
 # The same results in SQL over the put log.
 _CURRENT_CTE = r"""
 WITH last_put AS (
@@ -130,4 +135,30 @@ QUERIES = (
     "chart_payload",
     "forecast_error_daily",
     "forecast_coverage",
+    "forecast_lead_time",
+)
+
+FORECAST_LEAD_TIME_SQL = r"""
+WITH last_put AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY table_name, series, row_key ORDER BY put_id DESC) AS rn
+    FROM serving_puts) WHERE rn = 1
+), cur AS (
+  SELECT table_name, series, put_id, written_at,
+         CASE WHEN regexp_full_match(time_cell, '[0-9]{4}-[0-9]{1,2}-[0-9]{1,2} [0-9]{1,2}:[0-9]{1,2}:[0-9]{1,2}')
+              THEN try_strptime(time_cell, '%Y-%m-%d %H:%M:%S') END AS "timestamp"
+  FROM last_put
+), pts AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY table_name, series, "timestamp" ORDER BY put_id DESC) AS rn2
+    FROM cur WHERE "timestamp" IS NOT NULL) WHERE rn2 = 1
+), pairs AS (
+  SELECT r.series, r."timestamp", epoch_us(r.written_at) - epoch_us(p.written_at) AS lead_us
+  FROM pts r JOIN pts p ON r.series = p.series AND r."timestamp" = p."timestamp"
+  WHERE r.table_name = 'real_stream' AND p.table_name = 'pred_stream'
 )
+SELECT series, CAST("timestamp" AS DATE) AS date, count(*) AS n_pairs,
+       avg(lead_us / 1e6) AS mean_lead_seconds, min(lead_us / 1e6) AS min_lead_seconds,
+       max(lead_us / 1e6) AS max_lead_seconds
+FROM pairs GROUP BY ALL
+"""
