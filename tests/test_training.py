@@ -135,3 +135,10 @@ def test_holdout_rmse_law(spark):
     assert sorted(again.transform(test2).select("prediction").collect()) == sorted(
         model.transform(test).select("prediction").collect())
     assert train.count() + test.count() == rows.count()
+
+
+def test_warehouse_drift_matches_sql(spark, folder):
+    cols = ["series", "year", "month", "n_rows"]
+    for c in ["price_avg", "price_change", "moving_avg", "volatility"]:
+        cols += [f"{c}_mean", f"{c}_sd", f"{c}_mean_change"]
+    compare_with_sql(tr.warehouse_drift(spark, folder), folder, tr.WAREHOUSE_DRIFT_SQL, cols, 3, rel=1e-7)

@@ -123,3 +123,23 @@ def fit_lookback(windows: DataFrame, rounds: int = GBT_ROUNDS) -> PipelineModel:
 def score_windows(model: PipelineModel, windows: DataFrame) -> DataFrame:
     """Predict the next close of each ``closes`` window (adds ``prediction``)."""
     return model.transform(as_vector(windows, "closes", "window")).drop("window", "scaled")
+
+
+def feature_drift(warehouse: DataFrame, cols=FEATURE_COLUMNS) -> DataFrame:
+    """Per series and month: row count, mean and sample deviation of each
+    training feature, and the change of each mean against the series'
+    previous month present (null for its first month).
+
+    One aggregation per (series, year, month); the month-to-month step is a
+    window over that small result (one row per series and month).
+    """
+    from pyspark.sql import Window
+
+    stats = [F.count(F.lit(1)).alias("n_rows")]
+    for c in cols:
+        stats += [F.avg(c).alias(f"{c}_mean"), F.stddev_samp(c).alias(f"{c}_sd")]
+    monthly = warehouse.groupBy("series", "year", "month").agg(*stats)
+    w = Window.partitionBy("series").orderBy("year", "month")
+    return monthly.select(
+        "*", *[(F.col(f"{c}_mean") - F.lag(f"{c}_mean").over(w)).alias(f"{c}_mean_change") for c in cols]
+    )

@@ -139,6 +139,29 @@ def retrain_every_month(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.createDataFrame(results, RETRAIN_SCHEMA)
 
 
+def warehouse_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the four training features move from month to month per instrument."""
+    return M.feature_drift(_warehouse(spark, data_dir))
+
+
+WAREHOUSE_DRIFT_SQL = """
+WITH m AS (
+  SELECT series, year, month, count(*) AS n_rows,
+         avg(price_avg) AS price_avg_mean, stddev_samp(price_avg) AS price_avg_sd,
+         avg(price_change) AS price_change_mean, stddev_samp(price_change) AS price_change_sd,
+         avg(moving_avg) AS moving_avg_mean, stddev_samp(moving_avg) AS moving_avg_sd,
+         avg(volatility) AS volatility_mean, stddev_samp(volatility) AS volatility_sd
+  FROM warehouse_features GROUP BY series, year, month
+)
+SELECT *,
+  price_avg_mean - lag(price_avg_mean) OVER w AS price_avg_mean_change,
+  price_change_mean - lag(price_change_mean) OVER w AS price_change_mean_change,
+  moving_avg_mean - lag(moving_avg_mean) OVER w AS moving_avg_mean_change,
+  volatility_mean - lag(volatility_mean) OVER w AS volatility_mean_change
+FROM m WINDOW w AS (PARTITION BY series ORDER BY year, month)
+"""
+
+
 def bar_windows(bars: DataFrame, size: int = LOOKBACK) -> DataFrame:
     """Training windows of the lookback forecaster from history bars.
 
@@ -208,4 +231,5 @@ QUERIES = (
     "retrain_every_month",
     "fit_lookback_model",
     "batch_tick_forecast",
+    "warehouse_drift",
 )
