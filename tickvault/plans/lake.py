@@ -168,12 +168,14 @@ def run_daily_features(spark: SparkSession, layout: LakeLayout, day, warehouse_p
     ).select(*DAY_COLUMNS)
 
 
-def daily_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Land the batch topic, then feature the latest landed day into the warehouse."""
+def daily_features(spark: SparkSession, data_dir: str, day=None) -> DataFrame:
+    """Land the batch topic, then feature one landed day (a ``datetime.date``;
+    default: the latest landed) into the warehouse."""
     run = new_run_dir(spark, "daily_features")
     layout = LakeLayout(f"{run}/ingest")
     run_ingest(spark, table_path(data_dir, "bar_messages"), layout)
-    day = latest_landed_day(spark, layout)
+    if day is None:
+        day = latest_landed_day(spark, layout)
     stored = [read_table(spark, data_dir, "warehouse_features")]
     return run_daily_features(spark, layout, day, f"{run}/warehouse", f"{run}/processed", stored)
 
