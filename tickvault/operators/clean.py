@@ -11,7 +11,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickvault.config import BAR_VALUES
@@ -27,13 +27,6 @@ def drop_incomplete(df: DataFrame, cols: Sequence[str] = BAR_VALUES) -> DataFram
     return df.where(is_complete(cols))
 
 
-def first_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Keep the first row of each key by ``order`` (a window; reuses an existing
-    partitioning on a subset of ``keys`` without another shuffle)."""
-    w = Window.partitionBy(*keys).orderBy(*order)
-    return df.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn")
-
-
 def earliest_per_key(df: DataFrame, keys: Sequence[str], order_col: str) -> DataFrame:
     """Keep the row with the least ``order_col`` per key, as an aggregation.
 
@@ -55,16 +48,16 @@ def constraint_violations(bars: DataFrame) -> DataFrame:
     """Rows the raw table rejects, with the first rule each breaks.
 
     ``missing_value`` for an incomplete row; otherwise ``duplicate_key`` when a
-    complete row with the same (series, timestamp) has a lower row_id.
+    complete row with the same (series, timestamp) has a lower row_id. The
+    lowest complete row_id per key is an aggregate (combined map-side) joined
+    back on the key, so many copies of one key never meet in one task.
     """
     complete = is_complete()
-    first_complete = F.min(F.when(complete, F.col("row_id"))).over(
-        Window.partitionBy("series", "timestamp")
-    )
-    flagged = bars.select(
+    firsts = bars.where(complete).groupBy("series", "timestamp").agg(F.min("row_id").alias("_first"))
+    flagged = bars.join(firsts, ["series", "timestamp"], "left").select(
         "row_id", "series", "timestamp",
         F.when(~complete, F.lit("missing_value"))
-        .when(F.col("row_id") > first_complete, F.lit("duplicate_key"))
+        .when(F.col("row_id") > F.col("_first"), F.lit("duplicate_key"))
         .alias("violation"),
     )
     return flagged.where(F.col("violation").isNotNull())

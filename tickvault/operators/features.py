@@ -11,7 +11,7 @@ ordered by timestamp:
 Each group's first bar (no deviation) and last bar (no label) are dropped, so
 ``n`` bars give ``max(n - 2, 0)`` rows. Groups are bounded (a day holds at most
 1,440 one-minute bars), so the window never concentrates an instrument in one
-task; cleaning and features share one shuffle on the group key.
+task; repeated bars are removed by a map-side-combining aggregation first.
 """
 
 from __future__ import annotations
@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickvault.config import FEATURE_FRAME_ROWS
-from tickvault.operators.clean import drop_incomplete, first_per_key
+from tickvault.operators.clean import drop_incomplete, earliest_per_key
 
 
 def add_features(
@@ -51,12 +51,12 @@ def clean_and_featurize(
     """Drop incomplete bars, keep the first per timestamp by ``tiebreak`` within
     each group, then add features.
 
-    One explicit exchange on ``group_cols`` serves both the de-duplication
-    window (keyed by group and timestamp) and the feature window.
+    De-duplication is an aggregation that combines map-side, so even a
+    timestamp repeated a huge number of times is reduced before any shuffle;
+    the feature window then works on groups of at most one bar per minute.
     """
     group_cols = list(group_cols)
-    complete = drop_incomplete(bars).repartition(*group_cols)
-    deduped = first_per_key(complete, [*group_cols, "timestamp"], [tiebreak])
+    deduped = earliest_per_key(drop_incomplete(bars), [*group_cols, "timestamp"], tiebreak)
     return add_features(deduped, group_cols, frame_rows)
 
 

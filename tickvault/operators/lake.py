@@ -14,7 +14,7 @@ join on the offset, which Spark broadcasts when the landing list is small.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickvault.config import BAR_VALUES
@@ -168,11 +168,16 @@ def content_fingerprint(parsed: DataFrame) -> DataFrame:
 
 
 def resent_copies(parsed: DataFrame) -> DataFrame:
-    """Non-empty messages that repeat an earlier message of the same series."""
+    """Non-empty messages that repeat an earlier message of the same series.
+
+    The lowest offset per fingerprint is an aggregate joined back, so a
+    message re-sent very many times is reduced map-side.
+    """
     fp = content_fingerprint(parsed)
-    w = Window.partitionBy("series", "n_rows", "fingerprint")
+    group = ["series", "n_rows", "fingerprint"]
+    originals = fp.groupBy(*group).agg(F.min("msg_offset").alias("original_offset"))
     return (
-        fp.withColumn("original_offset", F.min("msg_offset").over(w))
+        fp.join(originals, group)
         .where(F.col("msg_offset") > F.col("original_offset"))
         .select("msg_offset", "series", "original_offset", "n_rows")
     )
@@ -197,11 +202,14 @@ def index_gaps(man: DataFrame) -> DataFrame:
 
 
 def key_conflicts(bars: DataFrame) -> DataFrame:
-    """Bars whose (series, timestamp) is held by an earlier bar by (offset, index)."""
+    """Bars whose (series, timestamp) is held by an earlier bar by (offset, index).
+
+    The earliest bar per key is an aggregate (combined map-side) joined back.
+    """
     dated = bars.where(F.col("timestamp").isNotNull())
-    first = F.min(F.struct("msg_offset", "row_index")).over(Window.partitionBy("series", "timestamp"))
+    firsts = dated.groupBy("series", "timestamp").agg(F.min(F.struct("msg_offset", "row_index")).alias("_first"))
     return (
-        dated.withColumn("_first", first)
+        dated.join(firsts, ["series", "timestamp"])
         .where(F.struct("msg_offset", "row_index") != F.col("_first"))
         .select(
             "msg_offset", "row_index", "series", "timestamp",
