@@ -33,8 +33,7 @@ def _brute(rows):
 def test_positions_windows_and_prior_max(spark):
     rows = _rows()
     df = _df(spark, rows)
-    bucket = F.floor(F.col("t") / F.lit(7))
-    pos = ordered_positions(df, ["key"], ["t", "id"], bucket, "p")
+    pos = ordered_positions(df, ["key"], ["t", "id"], "p", partitions=5)
     got = {r.id: r.p for r in pos.collect()}
     want = {}
     for key, rs in _brute(rows).items():
@@ -50,7 +49,7 @@ def test_positions_windows_and_prior_max(spark):
             want[rs[i][0]] = [x[3] for x in rs[i - 4: i + 1]]
     assert got == want
 
-    pm = prior_max(df, ["key"], ["t", "id"], bucket, {"v": "before", "id": "prev_id_max"})
+    pm = prior_max(df, ["key"], ["t", "id"], {"v": "before", "id": "prev_id_max"}, chunk_rows=16)
     got = {r.id: (r.before, r.prev_id_max) for r in pm.collect()}
     want = {}
     for key, rs in _brute(rows).items():
@@ -64,5 +63,5 @@ def test_positions_windows_and_prior_max(spark):
 
 def test_positions_without_checkpoint(spark):
     rows = _rows(500, seed=3)
-    pos = ordered_positions(_df(spark, rows), ["key"], ["t", "id"], F.col("t"), "p", checkpoint_input=False)
+    pos = ordered_positions(_df(spark, rows), ["key"], ["t", "id"], "p", checkpoint_input=False)
     assert sorted(r.p for r in pos.where("key = 'HOT'").collect()) == list(range(sum(r[1] == "HOT" for r in rows)))

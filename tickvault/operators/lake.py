@@ -23,10 +23,6 @@ from tickvault.functions.staging import with_computed
 from tickvault.functions.timetext import parse_time_text, partition_path
 from tickvault.operators.sequence import prior_max
 
-# Offsets per ordering bucket when walking an instrument's messages in order.
-OFFSET_BUCKET = 1 << 20
-
-
 def with_payload(messages: DataFrame, values: bool = True) -> DataFrame:
     """Add the parsed payload (six maps) and the sorted bar index of each message.
 
@@ -190,8 +186,7 @@ def index_gaps(man: DataFrame) -> DataFrame:
     greatest last index seen so far by more than one leaves a gap.
     """
     nonempty = man.where(F.col("n_rows") > 0).select("series", "msg_offset", "first_index", "last_index")
-    bucket = F.floor(F.col("msg_offset") / F.lit(OFFSET_BUCKET))
-    walked = prior_max(nonempty, ["series"], ["msg_offset"], bucket,
+    walked = prior_max(nonempty, ["series"], ["msg_offset"],
                        {"last_index": "_seen", "msg_offset": "before_offset"})
     return walked.where(F.col("first_index") > F.col("_seen") + 1).select(
         "series", "before_offset",

@@ -1,24 +1,27 @@
 """Order-dependent operators that stay parallel when one key is huge.
 
 A window ``PARTITION BY series ORDER BY ...`` puts every row of a series in one
-task; one instrument can carry a large share of all rows, so that task would
-hold it all. These operators cut each key's rows into buckets that are ordered
-the same way (a time range, a range of row ids) and stitch the buckets back
-together with a small per-bucket summary table:
-
-* :func:`ordered_positions` - the 0-based position of each row within its key
-  (row number per bucket plus the running count of earlier buckets);
+task; one instrument (or one busy minute of it) can carry a large share of all
+rows, so that task would hold it all. These operators never group by the key
+alone:
+
+* :func:`ordered_positions` - the 0-based position of each row within its key.
+  Rows are range-partitioned on (key, order) - Spark samples the boundaries,
+  so a hot key is split over many tasks - and sorted within each partition;
+  ``monotonically_increasing_id`` then numbers them in that order. A small
+  summary (first id and row count per key and partition) turns the ids into
+  positions: the rows of the key in earlier partitions plus the offset within
+  this one.
 * :func:`trailing_values` - the last ``size`` values up to each row, using
-  fixed-size position chunks that also receive the previous chunk's tail;
-* :func:`prior_max` - the greatest value among strictly earlier rows.
-
-Every task then holds one bucket or one chunk, whatever the skew; the summary
-tables have one row per bucket and are joined back on the bucket key (Spark's
-adaptive execution broadcasts them when they turn out small).
-
-The rows and the summary are two passes over the same input, so by default
-the input is checkpointed first (see ``tickvault.session.materialize``) rather
-than computed twice.
+  fixed-size position chunks that also receive the previous chunk's tail.
+* :func:`prior_max` - the greatest value among strictly earlier rows: a running
+  maximum within each position chunk plus the maxima of earlier chunks.
+
+Summary tables have one row per key and partition (or chunk) and are joined
+back on that key; adaptive execution broadcasts them when they turn out small.
+The numbered rows are checkpointed (see ``tickvault.session.materialize``) so
+that both passes see the same numbering, and an expensive input can be
+checkpointed first so that sampling and partitioning read it once.
 """
 
 from __future__ import annotations
@@ -30,6 +33,9 @@ from pyspark.sql import functions as F
 
 from tickvault.session import materialize
 
+# Rows per chunk for trailing windows and running maxima.
+CHUNK_ROWS = 8192
+
 
 def _cols(cols) -> list:
     return [F.col(c) if isinstance(c, str) else c for c in cols]
@@ -39,34 +45,37 @@ def ordered_positions(
     df: DataFrame,
     keys: Sequence[str],
     order: Sequence,
-    bucket: Column,
     position_col: str = "position",
     checkpoint_input: bool = True,
+    partitions: int | None = None,
 ) -> DataFrame:
     """Add the 0-based position of each row within its ``keys`` group.
 
-    ``bucket`` must never decrease along ``order`` within a key (for example a
-    timestamp truncated to the minute, or ``row_id div 2^20``). Ties in
-    ``order`` should be broken by a unique column so positions are stable.
+    ``order`` should end with a unique column so positions are stable.
+    ``partitions`` defaults to ``spark.sql.shuffle.partitions``.
     """
     keys = list(keys)
-    b = df.withColumn("_bucket", bucket)
+    spark = df.sparkSession
     if checkpoint_input:
-        b = materialize(b)
-    local = b.withColumn(
-        "_local",
-        F.row_number().over(Window.partitionBy(*keys, "_bucket").orderBy(*_cols(order))) - 1,
+        df = materialize(df)
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    sort_keys = [*keys, *_cols(order)]
+    numbered = materialize(
+        df.repartitionByRange(n, *sort_keys)
+        .sortWithinPartitions(*sort_keys)
+        .withColumn("_pid", F.spark_partition_id())
+        .withColumn("_id", F.monotonically_increasing_id())
     )
-    earlier = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = Window.partitionBy(*keys).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     starts = (
-        b.groupBy(*keys, "_bucket")
-        .agg(F.count(F.lit(1)).alias("_n"))
-        .select(*keys, "_bucket", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_start"))
+        numbered.groupBy(*keys, "_pid")
+        .agg(F.min("_id").alias("_first"), F.count(F.lit(1)).alias("_n"))
+        .select(*keys, "_pid", "_first", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_start"))
     )
     return (
-        local.join(starts, [*keys, "_bucket"])
-        .withColumn(position_col, (F.col("_start") + F.col("_local")).cast("long"))
-        .drop("_bucket", "_local", "_start")
+        numbered.join(starts, [*keys, "_pid"])
+        .withColumn(position_col, (F.col("_start") + F.col("_id") - F.col("_first")).cast("long"))
+        .drop("_pid", "_id", "_first", "_start")
     )
 
 
@@ -77,7 +86,7 @@ def trailing_values(
     value_col: str,
     size: int,
     out_col: str,
-    chunk_rows: int = 8192,
+    chunk_rows: int = CHUNK_ROWS,
 ) -> DataFrame:
     """Keep rows with at least ``size - 1`` earlier rows; add their last ``size`` values.
 
@@ -108,34 +117,27 @@ def prior_max(
     df: DataFrame,
     keys: Sequence[str],
     order: Sequence,
-    bucket: Column,
     values: dict[str, str],
     checkpoint_input: bool = True,
+    chunk_rows: int = CHUNK_ROWS,
 ) -> DataFrame:
     """For each ``{value_col: out_col}``, add the greatest value among rows
     strictly earlier in ``order`` within the key (null for the first row).
 
-    ``bucket`` follows the same rule as in :func:`ordered_positions`. Ordered
-    by a unique column, the prior maximum of that column is the previous row's.
+    Ordered by a unique column, the prior maximum of that column is the
+    previous row's value.
     """
     keys = list(keys)
-    b = df.withColumn("_bucket", bucket)
-    if checkpoint_input:
-        b = materialize(b)
-    w = Window.partitionBy(*keys, "_bucket").orderBy(*_cols(order)).rowsBetween(Window.unboundedPreceding, -1)
-    within = b.select("*", *[F.max(v).over(w).alias(f"_in_{o}") for v, o in values.items()])
-    earlier = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    per_bucket = b.groupBy(*keys, "_bucket").agg(*[F.max(v).alias(f"_b_{o}") for v, o in values.items()])
-    before = per_bucket.select(
-        *keys, "_bucket", *[F.max(f"_b_{o}").over(earlier).alias(f"_pre_{o}") for o in values.values()]
+    positioned = ordered_positions(df, keys, order, "_pos", checkpoint_input)
+    chunked = positioned.withColumn("_chunk", F.floor(F.col("_pos") / F.lit(chunk_rows)))
+    w = Window.partitionBy(*keys, "_chunk").orderBy("_pos").rowsBetween(Window.unboundedPreceding, -1)
+    within = chunked.select("*", *[F.max(v).over(w).alias(f"_in_{o}") for v, o in values.items()])
+    earlier = Window.partitionBy(*keys).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
+    per_chunk = chunked.groupBy(*keys, "_chunk").agg(*[F.max(v).alias(f"_c_{o}") for v, o in values.items()])
+    before = per_chunk.select(
+        *keys, "_chunk", *[F.max(f"_c_{o}").over(earlier).alias(f"_pre_{o}") for o in values.values()]
     )
-    out = within.join(before, [*keys, "_bucket"])
+    out = within.join(before, [*keys, "_chunk"])
     for o in values.values():
         out = out.withColumn(o, F.greatest(f"_in_{o}", f"_pre_{o}")).drop(f"_in_{o}", f"_pre_{o}")
-    return out.drop("_bucket")
-
-
-def time_bucket(ts, seconds: int) -> Column:
-    """A bucket number for a timestamp: whole ``seconds``-wide ranges."""
-    c = F.col(ts) if isinstance(ts, str) else ts
-    return F.floor(F.unix_micros(c.cast("timestamp")) / F.lit(seconds * 1_000_000))
+    return out.drop("_chunk", "_pos")

@@ -4,10 +4,9 @@ Arrival order within an instrument is ``(received_at, msg_offset)``. A record
 read twice after a consumer restart repeats every column, offset included, so
 ticks count once per ``msg_offset``.
 
-Order-dependent results (lookback windows, late ticks) use the bucketed
-operators of :mod:`tickvault.operators.sequence`: buckets are minutes of
-``received_at``, so even an instrument with a third of all ticks is spread
-over many tasks.
+Order-dependent results (lookback windows, late ticks) use the range-partitioned
+operators of :mod:`tickvault.operators.sequence`, so even an instrument with a
+third of all ticks is spread over many tasks.
 """
 
 from __future__ import annotations
@@ -18,14 +17,10 @@ from pyspark.sql import functions as F
 from tickvault.config import HORIZON_MINUTES, LOOKBACK
 from tickvault.functions.ticks import decode_ticks
 from tickvault.functions.timetext import plus_minutes, seconds_between
-from tickvault.operators.sequence import ordered_positions, prior_max, time_bucket, trailing_values
+from tickvault.operators.sequence import ordered_positions, prior_max, trailing_values
 
 ARRIVAL = ["received_at", "msg_offset"]
 
-# Width of an arrival-order bucket, in seconds.
-ARRIVAL_BUCKET_SECONDS = 60
-
-
 def decoded(ticks: DataFrame) -> DataFrame:
     """Each record with its decoded fields: reason (null when valid), timestamp, close."""
     return decode_ticks(ticks.select("msg_offset", "series", "received_at", "value"))
@@ -65,18 +60,14 @@ def redeliveries(ticks: DataFrame) -> DataFrame:
     )
 
 
-def arrival_bucket() -> F.Column:
-    return time_bucket("received_at", ARRIVAL_BUCKET_SECONDS)
-
-
 def arrival_positions(good: DataFrame, position_col: str = "position") -> DataFrame:
     """0-based position of each valid tick in its instrument's arrival order."""
-    return ordered_positions(good, ["series"], ARRIVAL, arrival_bucket(), position_col)
+    return ordered_positions(good, ["series"], ARRIVAL, position_col)
 
 
 def late(good: DataFrame) -> DataFrame:
     """Ticks that arrive after a newer tick of the same instrument."""
-    walked = prior_max(good, ["series"], ARRIVAL, arrival_bucket(), {"timestamp": "newest_before"})
+    walked = prior_max(good, ["series"], ARRIVAL, {"timestamp": "newest_before"})
     return walked.where(F.col("newest_before") > F.col("timestamp")).select(
         "msg_offset", "series", "timestamp", "newest_before",
         F.timestamp_diff("SECOND", F.col("timestamp"), F.col("newest_before")).alias("lateness_seconds"),

@@ -10,11 +10,6 @@ from tickvault.operators.clean import is_complete
 from tickvault.operators.sequence import ordered_positions
 from tickvault.session import materialize
 
-# Row ids per ordering bucket when numbering history rows: each task numbers
-# at most this many rows of one instrument.
-ROW_ID_BUCKET = 1 << 20
-
-
 def time_bounds(bars: DataFrame) -> DataFrame:
     """Earliest and latest timestamp, row count and complete-row count per series.
 
@@ -48,8 +43,7 @@ def history_positions(bars: DataFrame, position_col: str = "row_index", checkpoi
     ``bars`` is normally a table scan, which is cheaper to read twice than to
     checkpoint; pass ``checkpoint_input`` for a derived input.
     """
-    bucket = F.floor(F.col("row_id") / F.lit(ROW_ID_BUCKET))
-    return ordered_positions(bars, ["series"], ["row_id"], bucket, position_col, checkpoint_input)
+    return ordered_positions(bars, ["series"], ["row_id"], position_col, checkpoint_input)
 
 
 def assign_slices(bars: DataFrame, slice_rows: int = SLICE_ROWS, checkpoint_input: bool = False) -> DataFrame:

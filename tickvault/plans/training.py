@@ -19,17 +19,13 @@ from tickvault.functions.timetext import plus_minutes
 from tickvault.models import training as M
 from tickvault.operators import ticks as TK
 from tickvault.operators.clean import clean_bars
-from tickvault.operators.sequence import ordered_positions, time_bucket, trailing_values
+from tickvault.operators.sequence import ordered_positions, trailing_values
 from tickvault.schemas import WAREHOUSE_FEATURES
 from tickvault.session import checkpoint_root, ensure_spark_checkpointing
 from tickvault.sources.tables import read_table
 
 WAREHOUSE_COLUMNS = WAREHOUSE_FEATURES.fieldNames()
 
-# Width of the time buckets used to number an instrument's bars, in seconds.
-BAR_BUCKET_SECONDS = 86_400
-
-
 def _warehouse(spark, data_dir) -> DataFrame:
     return read_table(spark, data_dir, "warehouse_features")
 
@@ -172,8 +168,7 @@ def bar_windows(bars: DataFrame, size: int = LOOKBACK) -> DataFrame:
     bars, so no unbounded per-series window is needed.
     """
     clean = clean_bars(bars).select("series", "timestamp", "close")
-    positioned = ordered_positions(clean, ["series"], ["timestamp"],
-                                   time_bucket("timestamp", BAR_BUCKET_SECONDS))
+    positioned = ordered_positions(clean, ["series"], ["timestamp"])
     spans = trailing_values(positioned.withColumn("_b", F.struct("timestamp", "close")),
                             ["series"], "position", "_b", size + 1, "_span")
     return spans.select(
