@@ -65,3 +65,14 @@ def test_positions_without_checkpoint(spark):
     rows = _rows(500, seed=3)
     pos = ordered_positions(_df(spark, rows), ["key"], ["t", "id"], "p", checkpoint_input=False)
     assert sorted(r.p for r in pos.where("key = 'HOT'").collect()) == list(range(sum(r[1] == "HOT" for r in rows)))
+
+
+def test_positions_for_any_partition_count(spark):
+    rows = _rows(400, seed=11)
+    want = {}
+    for key, rs in _brute(rows).items():
+        for i, r in enumerate(rs):
+            want[r[0]] = i
+    for n in (1, 3, 50):
+        pos = ordered_positions(_df(spark, rows), ["key"], ["t", "id"], "p", checkpoint_input=False, partitions=n)
+        assert {r.id: r.p for r in pos.collect()} == want
