@@ -13,15 +13,16 @@ from __future__ import annotations
 
 import numpy as np
 
-STRIDE = 20
+STRIDE = 40
 #: Bytes of text in a shard.
-SHARD_BYTES = 1 << 19
+SHARD_BYTES = 1 << 16
 
 
 def _order(values: np.ndarray) -> np.ndarray:
     """Stable order of non-negative integers below 2**32, by two passes over 16 bits."""
-    low = np.argsort((values & 0xFFFF).astype(np.uint16), kind="stable")
-    return low[np.argsort((values >> 16).astype(np.uint16)[low], kind="stable")]
+    low = np.argsort(values.astype(np.uint16), kind="stable")
+    high = (values >> 16).astype(np.uint16)
+    return low[np.argsort(high[low], kind="stable")] if high.any() else low
 
 
 def _symbols(data: np.ndarray) -> np.ndarray:
@@ -46,10 +47,10 @@ def _sorted_shard(symbol: np.ndarray, after: np.ndarray) -> np.ndarray:
         order = _order(follow)
         order = order[_order(rank[order])]
         one, two = rank[order], follow[order]
-        new = np.cumsum(np.r_[0, (one[1:] != one[:-1]) | (two[1:] != two[:-1])])
+        new = np.cumsum(np.r_[False, (one[1:] != one[:-1]) | (two[1:] != two[:-1])], dtype=np.int32)
         if new[-1] + 1 == len(new):
             return order
-        rank = np.empty(len(new), np.int64)
+        rank = np.empty(len(new), np.int32)
         rank[order] = new
         after = after[after]
 
@@ -72,7 +73,7 @@ def repeated_starts(texts: list[bytes], length: int) -> list[np.ndarray]:
     # The last, shorter piece of each string is its end and differs from every other symbol.
     is_end = offset + STRIDE >= sizes[text]
     n_ends = int(is_end.sum())
-    symbol = np.empty(n, np.int64)
+    symbol = np.empty(n, np.int32)
     symbol[is_end] = np.arange(n_ends)
     symbol[~is_end] = n_ends + np.unique(_symbols(data)[~is_end], return_inverse=True)[1]
     # Strings are rings: the end is followed by the start of its string.
@@ -87,14 +88,14 @@ def repeated_starts(texts: list[bytes], length: int) -> list[np.ndarray]:
     cuts.append(n)
     suffixes = np.concatenate([a + _sorted_shard(symbol[a:b], after[a:b] - a) for a, b in zip(cuts, cuts[1:])])
     transform = symbol[before[suffixes]]
-    shard = np.repeat(np.arange(len(cuts) - 1), np.diff(cuts))
-    group = np.zeros(n, np.int64)
+    shard = np.repeat(np.arange(len(cuts) - 1, dtype=np.int32), np.diff(cuts))
+    group = np.zeros(n, np.int32)
     for _ in range(length // STRIDE):
-        preceding = np.empty(n, np.int64)
+        preceding = np.empty(n, np.int32)
         preceding[_order(shard)] = transform
         dealt = _order(preceding)
         shard, group, preceding = shard[dealt], group[dealt], preceding[dealt]
-        group = np.cumsum(np.r_[0, (preceding[1:] != preceding[:-1]) | (group[1:] != group[:-1])])
+        group = np.cumsum(np.r_[False, (preceding[1:] != preceding[:-1]) | (group[1:] != group[:-1])], dtype=np.int32)
     merged = np.empty(n, np.int64)
     merged[_order(shard)] = suffixes
     alike = group[1:] == group[:-1]

@@ -36,6 +36,8 @@ ANCHOR = np.dtype([("key", "<u8"), ("stretch", "<u8"), ("doc", "<i8"), ("start",
 COPY = 2
 #: Anchors compared in one group.
 ANCHORS_PER_GROUP = 400_000
+#: Bytes of stretches whose transforms are merged at a time, unless those of a single anchor are more.
+MERGED_BYTES = 1 << 18
 #: About how many bytes of text have one anchor.
 BYTES_PER_ANCHOR = CHOICES // 2
 
@@ -95,10 +97,10 @@ def _deal(batches, groups: int):
         docs = batch["doc"].to_pylist()
         of, start, anchor, length = anchors(texts)
         found = np.zeros(len(of), ANCHOR)
-        found["start"], found["size"] = start, length
-        for i, (t, a, p, n) in enumerate(zip(of.tolist(), start.tolist(), anchor.tolist(), length.tolist())):
-            text = texts[t]
-            found[i] = (xxh3_64_intdigest(text[p:p + CONTEXT]), xxh3_64_intdigest(text[a:a + n], p - a), docs[t], a, n, 0)
+        found["doc"], found["start"], found["size"] = np.array(docs, np.int64)[of], start, length
+        places = list(zip(of.tolist(), start.tolist(), anchor.tolist(), (start + length).tolist()))
+        found["key"] = [xxh3_64_intdigest(texts[t][p:p + CONTEXT]) for t, _, p, _ in places]
+        found["stretch"] = [xxh3_64_intdigest(texts[t][a:b], p - a) for t, a, p, b in places]
         held.append(found)
         size += len(found)
         if size > 2 * ANCHORS_PER_GROUP:
@@ -137,7 +139,7 @@ def _merge(batches):
     held, size, last = [], 0, None
     for batch in batches:
         for key, *row in zip(*(batch[c].to_pylist() for c in ("key", "doc", "start", "stretch"))):
-            if key != last and size > 8 << 20:
+            if key != last and size > MERGED_BYTES:
                 yield compare(held)
                 held, size = [], 0
             held.append(row)
