@@ -9,6 +9,7 @@ import math
 import pytest
 
 from tickvault.plans import history as h
+from tickvault.schemas import MINUTE_BARS
 from tests.conftest import compare_with_sql
 
 FEATURE_COLS = ["series", "timestamp", "open", "high", "low", "close", "volume", "price_avg",
@@ -145,3 +146,14 @@ def test_pack_and_encode_special_numbers(spark):
     assert obj["close"]["1"] == -inf and obj["open"]["3"] == 1.5e-05 and obj["close"]["3"] == 1.23456789e7
     ticks = {r.row_id: json.loads(r.value) for r in h.tick_messages_of(bars).collect()}
     assert ticks[1]["close"] == -inf and ticks[0]["close"] == 1.0 and ticks[3]["close"] == 1.23456789e7
+
+
+def test_backfill_is_done_with_days_too_short_for_features(spark, tmp_path):
+    # made-up bars: a day of five bars and one of two, for an instrument named like a number
+    start = [dt.datetime(2024, 9, 1, 10), dt.datetime(2024, 9, 2, 10)]
+    times = [start[0] + dt.timedelta(minutes=i) for i in range(5)] + [start[1], start[1] + dt.timedelta(minutes=1)]
+    bars = spark.createDataFrame([(i, "007", t, 1.0, 2.0, 0.5, 1.5, 3.0) for i, t in enumerate(times)], MINUTE_BARS)
+    paths = str(tmp_path / "warehouse"), str(tmp_path / "processed")
+    assert h.run_backfill(spark, bars, [], *paths) == 3
+    assert h.run_backfill(spark, bars, [], *paths) == 0
+    assert spark.read.parquet(paths[0] + "_days").count() == 2

@@ -4,7 +4,13 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
+
+from tickvault.sinks import tables
 from tickvault.sinks.tables import append_new_keys, overwrite_partitions
+from tickvault.sinks.topics import publish
 
 
 def _day_rows(spark, day, values):
@@ -48,29 +54,37 @@ def test_daily_features_rerun_replaces_the_day(spark, sf01, tmp_path):
     assert spark.read.parquet(pr).count() == first
 
 
-def test_put_log_compaction_keeps_current_rows(spark, tmp_path):
-    from pyspark.sql import functions as F
-    from tickvault.schemas import REAL_PUTS
-    from tickvault.sinks import putlog
-    log, snaps = str(tmp_path / "log"), str(tmp_path / "snapshots")
-    t0 = dt.datetime(2024, 12, 1)
-
-    def put(batch, rows):
-        df = spark.createDataFrame(
-            [("S", t0 + dt.timedelta(minutes=m), float(c), off, t0 + dt.timedelta(seconds=off), batch)
-             for m, c, off in rows], REAL_PUTS)
-        overwrite_partitions(df, log, ["batch_id"])
-
-    keys, order, values = ["series", "timestamp"], ["received_at", "msg_offset"], ["close", "msg_offset"]
-    put(0, [(0, 1, 1), (1, 2, 2)])
-    put(1, [(0, 5, 3)])
-    assert putlog.compact(spark, log, snaps, REAL_PUTS, keys, order) == 1
-    assert putlog.compact(spark, log, snaps, REAL_PUTS, keys, order) is None
-    put(2, [(1, 7, 4), (2, 8, 5)])
-    want = sorted(putlog.resolve_last_put(spark.read.parquet(log), keys, order, values).collect())
-    got = sorted(putlog.current(spark, log, snaps, REAL_PUTS, keys, order, values).collect())
-    assert got == want
-    assert sorted(r.close for r in got) == [5.0, 7.0, 8.0]
-    assert putlog.compact(spark, log, snaps, REAL_PUTS, keys, order) == 2
-    again = sorted(putlog.current(spark, log, snaps, REAL_PUTS, keys, order, values).collect())
-    assert again == want
+def test_replaced_partitions_lose_old_rows_without_new_ones(spark, tmp_path):
+    path = str(tmp_path / "table")
+    schema = "series string, price double, day int"
+    cols = ["series", "day"]
+    first = spark.createDataFrame([("007", 1.0, 1), ("007", 2.0, 2), ("a b:c", 3.0, 1)], schema)
+    stored = first.schema
+    tables.replace_partitions(first, path, first, cols, stored)
+    # Both series of day 1 are processed again, and only one still has a row.
+    again = spark.createDataFrame([("007", 9.0, 1)], schema)
+    tables.replace_partitions(again, path, first.where("day = 1"), cols, stored)
+    got = {tuple(r) for r in tables.read_or_empty(spark, path, stored).collect()}
+    assert got == {("007", 9.0, 1), ("007", 2.0, 2)}
+
+
+def test_only_a_missing_path_reads_as_no_table(spark, tmp_path):
+    assert tables.read_if_exists(spark, str(tmp_path / "none")) is None
+    (tmp_path / "part-0.parquet").write_text("made up: not a Parquet file")
+    with pytest.raises((PySparkException, Py4JJavaError)):
+        tables.read_if_exists(spark, str(tmp_path))
+
+
+def test_a_busy_instrument_is_published_in_several_ordered_files(spark, tmp_path):
+    rows = spark.range(40_000).selectExpr("if(id % 10 = 0, 'B', 'A') AS series", "id AS n", "string(id) AS value")
+    # Adaptive execution would join files as small as these.
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        publish(rows, str(tmp_path / "topic"), ["n"])
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    files = [[r["n"] for r in spark.read.parquet(str(p)).where("series = 'A'").collect()]
+             for p in sorted((tmp_path / "topic").glob("part-*"))]
+    files = [f for f in files if f]
+    assert len(files) > 1
+    assert [n for f in files for n in f] == [n for n in range(40_000) if n % 10]

@@ -7,6 +7,8 @@ import statistics
 
 import pytest
 
+from tickvault.functions.ticks import decode_ticks
+from tickvault.functions.timetext import format_time, parse_time_text
 from tickvault.plans import ticks
 from tests import tickmodel as tm
 from tests.conftest import assert_same_rows, compare_with_sql, data_root, spark_rows
@@ -134,3 +136,24 @@ def test_rebase_and_delays(spark, folder):
         for q, v in zip([0.5, 0.9, 0.99], qs):
             ranks = [i + 1 for i, x in enumerate(d) if abs(x - v) < 1e-6]
             assert ranks and min(abs(r - q * n) for r in ranks) <= 0.01 * n + 1
+
+
+def test_text_that_is_not_one_json_object_is_rejected(spark):
+    # made-up values for the test
+    good = '{"timestamp": "2024-12-03 10:00:01", "close": 1.5}'
+    bad = [good.replace('"', "'"), good + " junk", good + "}", good + good, "[" + good + "]", good + ",0"]
+    rows = spark.createDataFrame(list(enumerate([good, f" {good} ", *bad])), "n int, value string")
+    got = [r["reason"] for r in decode_ticks(rows).orderBy("n").collect()]
+    assert got == [None, None] + ["not_json"] * len(bad)
+
+
+def test_times_do_not_depend_on_the_session_zone(spark):
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        # This hour was skipped in New York.
+        rows = spark.createDataFrame([("2024-03-10 02:30:00",), ("2024-3-10 2:30:60",)], "t string")
+        got = [r[0] for r in rows.select(format_time(parse_time_text("t"))).collect()]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert got == ["2024-03-10 02:30:00", None]

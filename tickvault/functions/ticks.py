@@ -39,6 +39,8 @@ _AS_MAP = "map<string,string>"
 # Parsing as a struct resolves repeated keys to the last one.
 _AS_FIELDS = "struct<timestamp:string,close:string>"
 
+_STRICT = {"allowSingleQuotes": "false"}
+
 
 def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -65,12 +67,15 @@ def decode_ticks(df: DataFrame, value_col: str = "value") -> DataFrame:
     only refer to its output columns.
     """
     parsed = with_computed(df, {
-        "_keys": F.from_json(F.col(value_col), _AS_MAP),
-        "_fields": F.from_json(F.col(value_col), _AS_FIELDS),
+        "_keys": F.from_json(F.col(value_col), _AS_MAP, _STRICT),
+        "_fields": F.from_json(F.col(value_col), _AS_FIELDS, _STRICT),
+        # Text behind the object would otherwise be ignored; in an array it breaks the parse or adds elements.
+        "_alone": F.from_json(F.concat(F.lit("["), value_col, F.lit(",0]")), "array<string>", _STRICT),
     })
     texts = parsed.select(
         *df.columns,
-        F.col("_keys").isNull().alias("_not_json"),
+        (F.col("_keys").isNull() | ~F.coalesce((F.size("_alone") == 2) & (F.get("_alone", F.lit(1)) == "0"), F.lit(False)))
+        .alias("_not_json"),
         F.map_contains_key("_keys", F.lit("timestamp")).alias("_has_ts"),
         F.map_contains_key("_keys", F.lit("close")).alias("_has_close"),
         F.col("_fields.timestamp").alias("_ts_text"),

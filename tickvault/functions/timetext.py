@@ -11,12 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tickvault.config import TIME_FORMAT
-
 # Year, month, day, hour, minute, second; only the year has a fixed width.
 TIME_TEXT_PATTERN = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2} [0-9]{1,2}:[0-9]{1,2}:[0-9]{1,2}$"
-# Date-time pattern that accepts one- or two-digit fields.
-LENIENT_PATTERN = "yyyy-M-d H:m:s"
 
 
 def _col(c) -> Column:
@@ -27,19 +23,18 @@ def parse_time_text(text) -> Column:
     """Parse timestamp text to ``TIMESTAMP_NTZ``; null when it is not valid.
 
     A regular expression checks the shape (four-digit year, one- or two-digit
-    fields, nothing else); the lenient pattern then parses it with strict
-    calendar rules, so 02-30, hour 24 or second 60 give null. Sessions run in
-    UTC (see ``tickvault.session``), so the cast to a zone-less timestamp keeps
-    the wall-clock value.
+    fields, nothing else); the fields then make a zone-less timestamp, whatever
+    the session's time zone. 02-30, hour 24 or second 60 give null.
     """
     c = _col(text)
-    parsed = F.try_to_timestamp(c, F.lit(LENIENT_PATTERN)).cast("timestamp_ntz")
-    return F.when(c.rlike(TIME_TEXT_PATTERN), parsed)
+    part = [F.get(F.split(c, "[- :]"), F.lit(i)).try_cast("int") for i in range(6)]
+    made = F.try_make_timestamp_ntz(*part[:5], part[5].cast("decimal(16,6)"))
+    return F.when(c.rlike(TIME_TEXT_PATTERN), F.when(part[5] < 60, made))
 
 
 def format_time(ts) -> Column:
-    """Timestamp to ``yyyy-MM-dd HH:mm:ss`` text."""
-    return F.date_format(_col(ts), TIME_FORMAT)
+    """Zone-less timestamp to ``yyyy-MM-dd HH:mm:ss`` text."""
+    return F.substring(_col(ts).cast("string"), 1, 19)
 
 
 def seconds_between(start, end) -> Column:

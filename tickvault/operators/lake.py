@@ -136,8 +136,8 @@ def bars_of(parsed: DataFrame, keep=("msg_offset", "series")) -> DataFrame:
 
 def landed_bars(parsed: DataFrame, landed: DataFrame) -> DataFrame:
     """Bars of the landing messages, with the partition they are filed under."""
-    targets = landed.select("msg_offset", "year", "month", "day")
-    return bars_of(parsed).join(targets, "msg_offset")
+    targets = landed.select("msg_offset", "series", "year", "month", "day")
+    return bars_of(parsed.join(targets, ["msg_offset", "series"]), keep=("msg_offset", "series", "year", "month", "day"))
 
 
 def content_fingerprint(parsed: DataFrame) -> DataFrame:

@@ -33,13 +33,13 @@ def valid(ticks: DataFrame) -> DataFrame:
     shuffle, so only the small decoded columns move.
     """
     good = decoded(ticks).where(F.col("reason").isNull())
-    return good.select("msg_offset", "series", "received_at", "timestamp", "close").dropDuplicates(["msg_offset"])
+    return good.select("msg_offset", "series", "received_at", "timestamp", "close").dropDuplicates(["series", "msg_offset"])
 
 
 def rejected(ticks: DataFrame) -> DataFrame:
     """Rejected records, once per offset, with the first failing check."""
     bad = decoded(ticks).where(F.col("reason").isNotNull())
-    return bad.select("msg_offset", "series", "received_at", "reason", "value").dropDuplicates(["msg_offset"])
+    return bad.select("msg_offset", "series", "received_at", "reason", "value").dropDuplicates(["series", "msg_offset"])
 
 
 def reject_counts(rejects: DataFrame) -> DataFrame:

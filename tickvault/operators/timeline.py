@@ -10,6 +10,10 @@ from tickvault.operators.clean import is_complete
 from tickvault.operators.sequence import ordered_positions
 from tickvault.session import materialize
 
+# Tables with one small row per series are broadcast up to this number of rows.
+BROADCAST_SERIES = 500_000
+
+
 def time_bounds(bars: DataFrame) -> DataFrame:
     """Earliest and latest timestamp, row count and complete-row count per series.
 
@@ -58,14 +62,17 @@ def rebase(df: DataFrame, ts_col: str, anchor: str, align: str, checkpoint_input
     """Shift each series in time, keeping spacing.
 
     ``align="end"`` moves the series' greatest timestamp to ``anchor``;
-    ``align="start"`` moves its least. The per-series bound is an aggregate
-    (one row per series) joined back on ``series``. With ``checkpoint_input``
-    an expensive input is computed once for both passes.
+    ``align="start"`` moves its least. The bounds (one row per series) are
+    computed first, and broadcast if there are at most BROADCAST_SERIES, so that
+    the rows stay where they are. With ``checkpoint_input`` an expensive input is
+    computed once for both passes.
     """
     if checkpoint_input:
         df = materialize(df)
     bound = F.max(ts_col) if align == "end" else F.min(ts_col)
-    bounds = df.groupBy("series").agg(bound.alias("_bound"))
+    bounds = materialize(df.groupBy("series").agg(bound.alias("_bound")))
+    if bounds.count() <= BROADCAST_SERIES:
+        bounds = F.broadcast(bounds)
     shift = F.lit(anchor).cast("timestamp_ntz") - F.col("_bound")
     return (
         df.join(bounds, "series")

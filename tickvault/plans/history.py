@@ -23,7 +23,7 @@ from tickvault.operators.clean import constraint_violations
 from tickvault.operators.features import daily_bar_features
 from tickvault.operators.timeline import assign_slices, minute_gaps as _gaps, rebase, time_bounds
 from tickvault.schemas import FEATURE_ROW_COLUMNS, PROCESSED_FEATURES, WAREHOUSE_FEATURES
-from tickvault.session import new_run_dir
+from tickvault.session import materialize, new_run_dir
 from tickvault.sinks.tables import append_new_keys, overwrite_partitions, read_if_exists, read_or_empty
 from tickvault.sinks.topics import publish
 from tickvault.sources.tables import read_table
@@ -196,6 +196,9 @@ GROUP BY ALL
 """
 
 
+DAY_LOG = T.StructType([T.StructField("series", T.StringType()), T.StructField("date", T.DateType())])
+
+
 def run_backfill(spark: SparkSession, bars: DataFrame, held: list[DataFrame],
                  warehouse_path: str, processed_path: str) -> DataFrame:
     """Feature every pending instrument day and write it.
@@ -203,28 +206,32 @@ def run_backfill(spark: SparkSession, bars: DataFrame, held: list[DataFrame],
     ``held`` are the warehouse tables whose (series, year, month, day)
     partitions count as done. Pending days are written each to its own
     warehouse partition (other partitions untouched) and appended to the
-    processed table (keys already stored are skipped). Partitions already in
-    ``warehouse_path`` count as done, so a rerun finds nothing pending.
+    processed table (keys already stored are skipped). Every processed day is
+    logged beside the warehouse, also one too short to give rows, so a rerun
+    finds nothing pending.
     Returns the number of rows written.
     """
     days = bars.select("series", F.to_date("timestamp").alias("date"))
     done = None
-    for table in [*held, read_if_exists(spark, warehouse_path)]:
+    log_path = f"{warehouse_path}_days"
+    log = read_if_exists(spark, log_path, DAY_LOG)
+    for table in [*held, read_if_exists(spark, warehouse_path, WAREHOUSE_FEATURES)]:
         if table is not None:
             d = _warehouse_days(table)
             done = d if done is None else done.unionByName(d)
     pending = days.distinct()
-    if done is not None:
-        pending = pending.join(done, ["series", "date"], "left_anti")
-    todo = bars.join(
-        pending, (bars.series == pending.series) & (F.to_date(bars.timestamp) == pending.date), "left_semi"
-    )
+    for table in (done, log):
+        if table is not None:
+            pending = pending.join(table, ["series", "date"], "left_anti")
+    pending = materialize(pending)
+    todo = bars.withColumn("date", F.to_date("timestamp")).join(pending, ["series", "date"], "left_semi").drop("date")
     rows = daily_bar_features(todo).select(*DAY_COLUMNS).persist()
     overwrite_partitions(rows, warehouse_path, WAREHOUSE_PARTITIONS)
     append_new_keys(spark, rows.select(*FEATURE_ROW_COLUMNS), processed_path, ["series", "timestamp"],
                     stored=held)
     written = rows.count()
     rows.unpersist()
+    pending.write.mode("append").parquet(log_path)
     return written
 
 

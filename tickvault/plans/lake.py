@@ -15,9 +15,9 @@ from tickvault.config import BAR_VALUES
 from tickvault.operators import lake as L
 from tickvault.operators.features import clean_and_featurize
 from tickvault.schemas import BAR_MESSAGES, FEATURE_ROW_COLUMNS, LANDING_LOG, RAW_BARS, WAREHOUSE_FEATURES
-from tickvault.session import new_run_dir
+from tickvault.session import materialize, new_run_dir
 from tickvault.sinks.lake import LakeLayout, land_batch, read_lake
-from tickvault.sinks.tables import append_new_keys, overwrite_partitions, read_if_exists, read_or_empty
+from tickvault.sinks.tables import append_new_keys, read_if_exists, read_or_empty, replace_partitions
 from tickvault.sources.tables import read_table, table_path
 from tickvault.sources.topics import read_topic_stream
 from tickvault.functions.timetext import parse_time_text
@@ -96,6 +96,8 @@ def run_ingest(spark: SparkSession, topic_path: str, layout: LakeLayout,
     the end and stops; its checkpoint records progress, so a rerun with the
     same layout reads nothing new and changes nothing.
     """
+    if fmt == "kafka":
+        options.setdefault("startingOffsets", "earliest")
     stream = read_topic_stream(spark, topic_path, BAR_MESSAGES, fmt=fmt, time_column="published_at",
                                max_files_per_trigger=max_files_per_trigger, **options)
     query = (
@@ -131,10 +133,11 @@ def _lake_features(lake: DataFrame) -> DataFrame:
     return clean_and_featurize(bars, LAKE_PARTITIONS, "row_index").select(*DAY_COLUMNS)
 
 
-def _write_features(spark: SparkSession, rows: DataFrame, warehouse_path: str, processed_path: str,
+def _write_features(spark: SparkSession, rows: DataFrame, days: DataFrame, warehouse_path: str, processed_path: str,
                     stored: list) -> None:
+    """Replace the warehouse partitions listed in ``days`` and append new keys to the processed table."""
     rows = rows.persist()
-    overwrite_partitions(rows, warehouse_path, LAKE_PARTITIONS)
+    replace_partitions(rows, warehouse_path, days, LAKE_PARTITIONS, WAREHOUSE_FEATURES)
     append_new_keys(spark, rows.select(*FEATURE_ROW_COLUMNS), processed_path, ["series", "timestamp"],
                     stored=stored)
     rows.unpersist()
@@ -161,7 +164,7 @@ def run_daily_features(spark: SparkSession, layout: LakeLayout, day, warehouse_p
     lake = read_lake(spark, layout.lake).where(
         (F.col("year") == day.year) & (F.col("month") == day.month) & (F.col("day") == day.day)
     )
-    _write_features(spark, _lake_features(lake), warehouse_path, processed_path, stored or [])
+    _write_features(spark, _lake_features(lake), lake, warehouse_path, processed_path, stored or [])
     out = read_warehouse(spark, warehouse_path)
     return out.where(
         (F.col("year") == day.year) & (F.col("month") == day.month) & (F.col("day") == day.day)
@@ -182,15 +185,27 @@ def daily_features(spark: SparkSession, data_dir: str, day=None) -> DataFrame:
 
 def run_lake_backfill(spark: SparkSession, layout: LakeLayout, held: list, warehouse_path: str,
                       processed_path: str) -> DataFrame:
-    """Feature every landed partition the warehouse tables in ``held`` lack."""
-    log = read_landing_log(spark, layout).select(*LAKE_PARTITIONS)
-    pending = log
-    for table in [*held, read_if_exists(spark, warehouse_path)]:
+    """Feature every landed partition the warehouse tables in ``held`` lack.
+
+    Every processed partition is logged beside the warehouse, also one too short
+    to give rows, so a rerun finds nothing pending. Only the lake's partitions
+    from the first to the last pending date are read.
+    """
+    log_path = f"{warehouse_path}_days"
+    pending = read_landing_log(spark, layout).select(*LAKE_PARTITIONS)
+    done = [read_if_exists(spark, warehouse_path, WAREHOUSE_FEATURES), read_if_exists(spark, log_path, pending.schema)]
+    for table in [*held, *done]:
         if table is not None:
             pending = pending.join(table.select(*LAKE_PARTITIONS).distinct(), LAKE_PARTITIONS, "left_anti")
-    lake = read_lake(spark, layout.lake).join(pending, LAKE_PARTITIONS, "left_semi")
-    rows = _lake_features(lake)
-    _write_features(spark, rows, warehouse_path, processed_path, held)
+    pending = materialize(pending)
+    date = F.make_date("year", "month", "day")
+    span = pending.agg(F.min(date).alias("first"), F.max(date).alias("last")).first()
+    if span["first"] is None:
+        return read_warehouse(spark, warehouse_path)
+    lake = read_lake(spark, layout.lake).where(date.between(F.lit(span["first"]), F.lit(span["last"])))
+    rows = _lake_features(lake.join(pending, LAKE_PARTITIONS, "left_semi"))
+    _write_features(spark, rows, pending, warehouse_path, processed_path, held)
+    pending.write.mode("append").parquet(log_path)
     return read_warehouse(spark, warehouse_path)
 
 

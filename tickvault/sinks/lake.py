@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tickvault.config import BAR_VALUES
-from tickvault.operators.lake import bars_of, landing, manifest, raw_rows, with_payload
+from tickvault.operators.lake import bars_of, landed_bars, landing, manifest, raw_rows, with_payload
 from tickvault.schemas import LAKE_CSV, LANDING_LOG, RAW_BARS
 from tickvault.sinks.tables import overwrite_partitions, read_if_exists
 
@@ -80,7 +80,7 @@ def land_batch(spark: SparkSession, records: DataFrame, batch_id: int, layout: L
         candidates = candidates.persist()
 
         bars = bars_of(parsed)
-        lake_rows = bars.join(candidates.select("msg_offset", "year", "month", "day"), "msg_offset")
+        lake_rows = landed_bars(parsed, candidates)
         overwrite_partitions(
             lake_rows.select("ts_text", *BAR_VALUES, "row_index", "msg_offset", *LAKE_PARTITIONS)
             .withColumnRenamed("ts_text", "timestamp"),

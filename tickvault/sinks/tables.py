@@ -2,6 +2,7 @@
 
 * :func:`overwrite_partitions` replaces only the partitions present in the
   new rows (dynamic partition overwrite); other days stay as they were.
+* :func:`replace_partitions` also empties listed partitions without new rows.
 * :func:`append_new_keys` appends rows whose key the stored table does not
   hold yet. The check is an anti join, so a rerun appends nothing.
 
@@ -12,9 +13,11 @@ failed job leaves no partial files, so lost executors do not corrupt a table.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from urllib.parse import unquote
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
@@ -28,8 +31,10 @@ def read_if_exists(spark: SparkSession, path: str, schema: StructType | None = N
         df = reader.load(path)
         df.schema  # resolves the path
         return df
-    except AnalysisException:
-        return None
+    except AnalysisException as error:
+        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None
+        raise
 
 
 def read_or_empty(spark: SparkSession, path: str, schema: StructType, fmt: str = "parquet") -> DataFrame:
@@ -55,6 +60,26 @@ def overwrite_partitions(df: DataFrame, path: str, partition_cols: Sequence[str]
     writer.save(path)
 
 
+def replace_partitions(df: DataFrame, path: str, days: DataFrame, partition_cols: Sequence[str],
+                       schema: StructType) -> None:
+    """Replace the partitions of ``path`` that ``days`` lists by their rows in ``df``.
+
+    A listed partition that ``df`` has no row for is left empty. ``schema`` is
+    that of the stored table, partition columns included.
+    """
+    spark = df.sparkSession
+    stored = read_if_exists(spark, path, schema)
+    if stored is not None:
+        emptied = (stored.select(*partition_cols, F.regexp_extract("_metadata.file_path", "^(.*)/[^/]*$", 1).alias("folder"))
+                   .join(days.select(*partition_cols).distinct(), list(partition_cols), "left_semi")
+                   .join(df.select(*partition_cols).distinct(), list(partition_cols), "left_anti")
+                   .select("folder").distinct())
+        nothing = df.where(F.lit(False)).drop(*partition_cols)
+        for row in emptied.collect():
+            nothing.write.mode("overwrite").parquet(unquote(row["folder"]))
+    overwrite_partitions(df, path, partition_cols)
+
+
 def new_keys_only(rows: DataFrame, stored: Sequence[DataFrame | None], keys: Sequence[str]) -> DataFrame:
     """Rows whose key none of the stored tables holds."""
     out = rows
