@@ -25,12 +25,12 @@ WHITE = " \t\n\x0b\f\r"
 #: Words in a window that counts as repeated when a text has it twice.
 WINDOW = 8
 
-#: Measure of each rule, and its cutoffs from the mildest to the strictest.
+#: Measure of each rule (null counts as not rejected), and its cutoffs from the mildest to the strictest.
 RULES = {
-    "symbols": (F.col("n_symbols") / F.col("word_chars"), (0.5, 0.3, 0.2, 0.15, 0.1, 0.07, 0.05, 0.03)),
-    "repeated_lines": (F.col("n_dup_lines") / F.col("n_lines"), (0.9, 0.7, 0.5, 0.4, 0.3, 0.2)),
-    "repeated_words": (F.col("n_repeat_words") / F.col("n_words"), (0.9, 0.7, 0.5, 0.4, 0.3, 0.2, 0.15, 0.1)),
-    "long_words": (F.col("word_chars") / F.col("n_words"), (40.0, 30.0, 20.0, 16.0, 14.0, 12.0)),
+    "symbols": ("try_divide(n_symbols, word_chars)", (0.5, 0.3, 0.2, 0.15, 0.1, 0.07, 0.05, 0.03)),
+    "repeated_lines": ("try_divide(n_dup_lines, n_lines)", (0.9, 0.7, 0.5, 0.4, 0.3, 0.2)),
+    "repeated_words": ("try_divide(n_repeat_words, n_words)", (0.9, 0.7, 0.5, 0.4, 0.3, 0.2, 0.15, 0.1)),
+    "long_words": ("try_divide(word_chars, n_words)", (40.0, 30.0, 20.0, 16.0, 14.0, 12.0)),
 }
 
 
@@ -104,7 +104,7 @@ def judge(docs: DataFrame, labels: DataFrame, max_rejected: float = 0.04, confid
     """
     rows = staged(measures(docs, "doc_id", "lang"), "measures")
     good = labels.where("quality = 1").select("doc_id").distinct()
-    worse = {(rule, i): F.coalesce(F.count_if(value > cutoff), F.lit(0)) for rule, (value, cutoffs) in RULES.items()
+    worse = {(rule, i): F.coalesce(F.count_if(F.expr(value) > cutoff), F.lit(0)) for rule, (value, cutoffs) in RULES.items()
              for i, cutoff in enumerate(cutoffs)}
     # A stratum this small can't prove any cutoff, so its counts aren't needed.
     least = int(log(1 / (1 - confidence)) / (max_rejected / len(RULES)))
@@ -118,7 +118,7 @@ def judge(docs: DataFrame, labels: DataFrame, max_rejected: float = 0.04, confid
     for lang, rules in cutoffs.items():
         over = F.lit(False)
         for rule, cutoff in rules.items():
-            over = over | (RULES[rule][0] > cutoff)
+            over = over | F.coalesce(F.expr(RULES[rule][0]) > cutoff, F.lit(False))
         rejects = rejects | ((F.col("lang") == lang) & over)
     failed = (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
     return rows.withColumn("base_failed", failed).withColumn(
