@@ -24,6 +24,18 @@ IDS_PER_ROW = 4_000_000
 FILE_SCHEMA = "part bigint, row bigint, n_ids bigint, doc_ids array<bigint>, lengths array<bigint>, ids binary"
 
 
+class _Numbers(dict):
+    """Numbers pieces as they are first looked up, and lists the new ones."""
+
+    def __init__(self):
+        self.new: list[str] = []
+
+    def __missing__(self, piece: str) -> int:
+        self.new.append(piece)
+        number = self[piece] = len(self)
+        return number
+
+
 class PieceTokenizer:
     """Token ids of texts under a byte-level tokenizer, with the pieces between single spaces remembered.
 
@@ -32,7 +44,7 @@ class PieceTokenizer:
     other white space beside a space are tokenized whole."""
 
     #: Pieces remembered at a time.
-    MOST = 600_000
+    MOST = 1_500_000
 
     def __init__(self, path: str):
         self.tokenizer = load_tokenizer(path)
@@ -41,12 +53,12 @@ class PieceTokenizer:
         self.forget()
 
     def forget(self) -> None:
-        self.number: dict[str, int] = {}
+        self.number = _Numbers()
         self.starts, self.lengths, self.ids = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], [np.zeros(0, np.int32)]
         self.used = 0
 
     def _encode(self, texts: list[str]) -> list[list[int]]:
-        return [e.ids for e in self.tokenizer.encode_batch(texts, add_special_tokens=False)]
+        return [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
     def _learn(self, pieces: list[str]) -> None:
         """A piece has lost the space before it; the first of a text, which has none, is marked by one."""
@@ -56,7 +68,6 @@ class PieceTokenizer:
         lengths = np.fromiter(map(len, found), np.int64, len(found))
         # Pieces with white space at an end can't be tokenized alone.
         unsafe = np.array([p[0] != " " and p[0].isspace() or p[-1].isspace() and p != " " if p else True for p in pieces])
-        self.number.update(zip(pieces, range(len(self.number), len(self.number) + len(pieces))))
         self.starts.append(self.used + np.cumsum(lengths) - lengths)
         self.lengths.append(np.where(unsafe, -1, lengths))
         self.ids.append(np.array([i for ids in found for i in ids], np.int32))
@@ -65,19 +76,18 @@ class PieceTokenizer:
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         if len(self.number) > self.MOST:
             self.forget()
-        pieces = []
+        numbered = []
         for text in texts:
             parts = text.split(" ")
             parts[0] = " " + parts[0]
-            pieces.append(parts)
-        new = set().union(*pieces).difference(self.number)
-        if new:
-            self._learn(list(new))
+            numbered.append(np.fromiter(map(self.number.__getitem__, parts), np.int32, len(parts)))
+        if self.number.new:
+            self._learn(self.number.new)
+            self.number.new = []
             self.starts, self.lengths, self.ids = ([np.concatenate(x)] for x in (self.starts, self.lengths, self.ids))
         (starts,), (lengths,), (ids,) = self.starts, self.lengths, self.ids
         out = []
-        for text, parts in zip(texts, pieces):
-            which = np.fromiter(map(self.number.__getitem__, parts), np.int64, len(parts))
+        for text, which in zip(texts, numbered):
             size = lengths[which]
             if size.min() < 0:
                 out.append(np.array(self._encode([text])[0], np.int32))
