@@ -8,6 +8,7 @@ beside the ids and lengths of these documents.
 
 from __future__ import annotations
 
+from functools import lru_cache
 from zlib import crc32
 
 import numpy as np
@@ -97,13 +98,19 @@ class PieceTokenizer:
         return out
 
 
+@lru_cache(maxsize=1)
+def _tokenizer_of_worker(path: str) -> PieceTokenizer:
+    """A Python worker runs many tasks; later ones find the pieces of earlier ones."""
+    return PieceTokenizer(path)
+
+
 def write_token_files(docs: DataFrame, path: str, tokenizer_path: str, end_id: int) -> None:
     """Write the token ids of each row of ``docs``, ``end_id`` after each text, to the new folder ``path``.
 
     Null texts count as empty ones. Rows of equal doc_id follow one another; those without one come first."""
 
     def pack(batches):
-        tokenizer = PieceTokenizer(tokenizer_path)
+        tokenizer = _tokenizer_of_worker(tokenizer_path)
         part, row, held, doc_ids, lengths, size = TaskContext.get().partitionId(), 0, [], [], [], 0
         end = np.array([end_id], np.int32)
 
