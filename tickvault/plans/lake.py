@@ -17,7 +17,7 @@ from tickvault.operators.features import clean_and_featurize
 from tickvault.schemas import BAR_MESSAGES, FEATURE_ROW_COLUMNS, LANDING_LOG, RAW_BARS, WAREHOUSE_FEATURES
 from tickvault.session import materialize, new_run_dir
 from tickvault.sinks.lake import LakeLayout, land_batch, read_lake
-from tickvault.sinks.tables import append_new_keys, read_if_exists, read_or_empty, replace_partitions
+from tickvault.sinks.tables import append_new_keys, overwrite_partitions, read_if_exists, read_or_empty, replace_partitions
 from tickvault.sources.tables import read_table, table_path
 from tickvault.sources.topics import read_topic_stream
 from tickvault.functions.timetext import parse_time_text
@@ -77,6 +77,24 @@ def raw_load_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return L.key_conflicts(L.bars_of(_parsed(spark, data_dir)))
 
 
+def lake_raw_differences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bars of the raw table that the lake lacks or holds with other values.
+
+    Features come from the lake alone, which keeps only the first message of a
+    day; this shows what they miss.
+    """
+    parsed = materialize(_parsed(spark, data_dir))
+    raw, _ = L.raw_rows(L.bars_of(parsed))
+    lake, _ = L.raw_rows(L.landed_bars(parsed, L.landing(L.manifest(parsed))))
+    lake = lake.select("series", "timestamp", F.struct(*BAR_VALUES).alias("held"), F.col("msg_offset").alias("lake_offset"))
+    return (
+        raw.join(lake, ["series", "timestamp"], "left")
+        .where(F.col("held").isNull() | (F.col("held") != F.struct(*BAR_VALUES)))
+        .select("series", "timestamp", F.when(F.col("held").isNull(), "missing").otherwise("values").alias("difference"),
+                F.col("msg_offset").alias("raw_offset"), "lake_offset")
+    )
+
+
 def ingest_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bars the batch ingest sets aside instead of loading, with the reason.
 
@@ -219,6 +237,26 @@ def lake_backfill_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_warehouse(spark, f"{run}/warehouse")
 
 
+def rerun_corrected_days(files: DataFrame, warehouse_path: str) -> None:
+    """Feature corrected lake files and replace exactly their warehouse days.
+
+    A day that is left with fewer than three clean bars is emptied. A second run
+    changes nothing.
+    """
+    rows = clean_and_featurize(files, LAKE_PARTITIONS, "row_id").select(*DAY_COLUMNS).persist()
+    replace_partitions(rows, warehouse_path, files, LAKE_PARTITIONS, WAREHOUSE_FEATURES)
+    rows.unpersist()
+
+
+def rerun_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Process corrected lake days again, in a copy of the warehouse; return all of it."""
+    path = f"{new_run_dir(spark, 'rerun_days')}/warehouse"
+    stored = read_table(spark, data_dir, "warehouse_features").select(*DAY_COLUMNS)
+    overwrite_partitions(stored.repartition(*LAKE_PARTITIONS), path, LAKE_PARTITIONS)
+    rerun_corrected_days(read_table(spark, data_dir, "corrected_bars"), path)
+    return read_warehouse(spark, path)
+
+
 # The queries this module offers, by name.
 QUERIES = (
     "unpack_batches",
@@ -233,4 +271,6 @@ QUERIES = (
     "daily_features",
     "lake_backfill_features",
     "ingest_quarantine",
+    "lake_raw_differences",
+    "rerun_days",
 )

@@ -41,6 +41,19 @@ TICK_MESSAGES = _struct(
     ("msg_offset", _L), ("series", _S), ("received_at", _NTZ), ("value", _S),
 )
 
+# Tick topic with several partitions; offsets repeat across them.
+TICK_LOG = _struct(("msg_offset", _L), ("topic_partition", _L), ("series", _S), ("received_at", _NTZ), ("value", _S))
+
+# Minute bars of the tick stream as stored: one part per minute and micro-batch.
+_TICK = _struct(("timestamp", _NTZ), ("received_at", _NTZ), ("topic_partition", _L), ("msg_offset", _L), ("close", _D))
+BAR_PARTS = _struct(("series", _S), ("timestamp", _NTZ), ("first", _TICK), ("last", _TICK), ("high", _D), ("low", _D),
+                    ("n_ticks", _L), ("date", T.DateType()), ("batch_id", _I))
+SEEN_RECORDS = _struct(("topic_partition", _L), ("msg_offset", _L), ("received_on", T.DateType()), ("batch_id", _I))
+
+# Lake files written anew, one per (series, year, month, day).
+CORRECTED_BARS = _struct(("row_id", _L), ("series", _S), ("year", _I), ("month", _I), ("day", _I), ("timestamp", _NTZ),
+                         ("open", _D), ("high", _D), ("low", _D), ("close", _D), ("volume", _D))
+
 # Put log of the two serving tables.
 SERVING_PUTS = _struct(
     ("put_id", _L), ("table_name", _S), ("series", _S), ("row_key", _S),
@@ -71,6 +84,8 @@ TABLES = {
     "bar_messages": BAR_MESSAGES,
     "tick_messages": TICK_MESSAGES,
     "serving_puts": SERVING_PUTS,
+    "tick_log": TICK_LOG,
+    "corrected_bars": CORRECTED_BARS,
 }
 
 # Column lists used in outputs.
