@@ -84,19 +84,22 @@ def fit_month(rows: DataFrame, rounds: int = GBT_ROUNDS):
     """Split one month's rows and fit the monthly model on the train side.
 
     Returns (model, train, test); train and test carry ``vector`` and ``label``.
+    Train is persisted; the caller releases it.
     """
-    assembled = as_vector(training_rows(rows)).withColumn("split", split_label()).persist()
-    train = assembled.where(F.col("split") == "train")
-    test = assembled.where(F.col("split") == "test")
-    model = Pipeline(stages=[gbt(rounds=rounds)]).fit(train)
-    return model, train, test
+    assembled = as_vector(training_rows(rows)).withColumn("split", split_label())
+    train = assembled.where(F.col("split") == "train").persist()
+    return Pipeline(stages=[gbt(rounds=rounds)]).fit(train), train, assembled.where(F.col("split") == "test")
 
 
-def rmse(predictions: DataFrame, label: str = "label", prediction: str = "prediction") -> float:
-    """Root mean squared error, one distributed aggregate."""
+def rmse_and_count(predictions: DataFrame, label: str = "label", prediction: str = "prediction") -> tuple[float, int]:
+    """Root mean squared error and number of rows, one distributed aggregate."""
     diff = F.col(prediction) - F.col(label)
-    value = predictions.select(F.sqrt(F.avg(diff * diff)).alias("r")).first()["r"]
-    return float(value) if value is not None else float("nan")
+    error, count = predictions.select(F.sqrt(F.avg(diff * diff)), F.count("*")).first()
+    return float("nan") if error is None else float(error), int(count)
+
+
+def rmse(predictions: DataFrame, label: str = "label", prediction: str = "prediction") -> float:
+    return rmse_and_count(predictions, label, prediction)[0]
 
 
 def save_model(model: PipelineModel, path: str) -> None:

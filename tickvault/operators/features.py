@@ -26,9 +26,11 @@ from tickvault.operators.clean import drop_incomplete, earliest_per_key
 
 
 def add_features(
-    bars: DataFrame, group_cols: Sequence[str], frame_rows: int = FEATURE_FRAME_ROWS
+    bars: DataFrame, group_cols: Sequence[str], frame_rows: int = FEATURE_FRAME_ROWS, keep_last: bool = False
 ) -> DataFrame:
-    """Add the four features and the label; drop each group's first and last bar."""
+    """Add the four features and the label; drop each group's first and last bar.
+
+    ``keep_last`` keeps the last bar, whose label isn't known yet."""
     w = Window.partitionBy(*group_cols).orderBy("timestamp")
     frame = w.rowsBetween(-(frame_rows - 1), 0)
     out = bars.select(
@@ -39,7 +41,7 @@ def add_features(
         F.stddev_samp("close").over(frame).alias("volatility"),
         F.lead("close").over(w).alias("future_close"),
     )
-    return out.where(F.col("volatility").isNotNull() & F.col("future_close").isNotNull())
+    return out.where(F.col("volatility").isNotNull() & (F.lit(keep_last) | F.col("future_close").isNotNull()))
 
 
 def clean_and_featurize(

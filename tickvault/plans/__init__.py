@@ -6,14 +6,14 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickvault.plans import feed, history, lake, live, serving, ticks, training
+from tickvault.plans import feed, forecasts, history, lake, live, serving, ticks, training
 
 Query = Callable[[SparkSession, str], DataFrame]
 
 
 def catalog() -> dict[str, Query]:
     """Every query by name, for the command-line runner."""
-    modules = [history, lake, training, ticks, live, serving, feed]
+    modules = [history, lake, training, ticks, live, serving, feed, forecasts]
     found: dict[str, Query] = {}
     for module in modules:
         for name in getattr(module, "QUERIES", ()):

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tickvault.config import HORIZON_MINUTES, LOOKBACK
+from tickvault.config import GBT_ROUNDS, HORIZON_MINUTES, LOOKBACK
 from tickvault.functions.timetext import plus_minutes
 from tickvault.models import training as M
 from tickvault.operators import ticks as TK
@@ -22,6 +22,7 @@ from tickvault.operators.clean import clean_bars
 from tickvault.operators.sequence import ordered_positions, trailing_values
 from tickvault.schemas import WAREHOUSE_FEATURES
 from tickvault.session import checkpoint_root, ensure_spark_checkpointing
+from tickvault.sinks.tables import read_if_exists
 from tickvault.sources.tables import read_table
 
 WAREHOUSE_COLUMNS = WAREHOUSE_FEATURES.fieldNames()
@@ -38,8 +39,8 @@ def monthly_model_path(spark: SparkSession) -> str:
     return f"{models_root(spark)}/monthly_gbt"
 
 
-def lookback_model_path(spark: SparkSession, data_dir: str) -> str:
-    tag = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:12]
+def lookback_model_path(spark: SparkSession, data_dir: str, rounds: int = GBT_ROUNDS) -> str:
+    tag = hashlib.sha1(f"{data_dir.rstrip('/')} {rounds}".encode()).hexdigest()[:12]
     return f"{models_root(spark)}/lookback_forecaster/{tag}"
 
 
@@ -90,38 +91,37 @@ RETRAIN_SCHEMA = T.StructType([
 ])
 
 
-def _retrain(spark: SparkSession, warehouse: DataFrame, year: int, month: int, save_to: str | None) -> Row:
-    rows = M.month_rows(warehouse, year, month)
-    model, train, test = M.fit_month(rows)
-    predictions = model.transform(test)
-    error = M.rmse(predictions)
-    counts = train.groupBy().count().first()[0], test.groupBy().count().first()[0]
+def _retrain(spark: SparkSession, warehouse: DataFrame, year: int, month: int, save_to: str | None, rounds: int) -> Row:
+    model, train, test = M.fit_month(M.month_rows(warehouse, year, month), rounds)
+    n_train = train.count()
+    train.unpersist()
+    error, n_test = M.rmse_and_count(model.transform(test))
     if save_to:
         M.save_model(model, save_to)
-    return Row(year=year, month=month, n_train=int(counts[0]), n_test=int(counts[1]), rmse=error)
+    return Row(year=year, month=month, n_train=n_train, n_test=n_test, rmse=error)
 
 
 def monthly_retrain(spark: SparkSession, data_dir: str, year: int | None = None,
-                    month: int | None = None) -> DataFrame:
+                    month: int | None = None, rounds: int = GBT_ROUNDS) -> DataFrame:
     """Train, evaluate and save the monthly model on one warehouse month."""
     ensure_spark_checkpointing(spark)
     warehouse = _warehouse(spark, data_dir)
     if year is None or month is None:
         year, month = M.latest_month(warehouse)
-    result = _retrain(spark, warehouse, year, month, monthly_model_path(spark))
+    result = _retrain(spark, warehouse, year, month, monthly_model_path(spark), rounds)
     return spark.createDataFrame([result], RETRAIN_SCHEMA)
 
 
 def holdout_predictions(spark: SparkSession, data_dir: str, year: int | None = None,
-                        month: int | None = None) -> DataFrame:
+                        month: int | None = None, rounds: int = GBT_ROUNDS) -> DataFrame:
     """The held-out rows of one month scored by the model fitted on the rest."""
     ensure_spark_checkpointing(spark)
-    rows = M.month_rows(_warehouse(spark, data_dir), year, month)
-    model, train, test = M.fit_month(rows)
+    model, train, test = M.fit_month(M.month_rows(_warehouse(spark, data_dir), year, month), rounds)
+    train.unpersist()
     return model.transform(test).select("series", "timestamp", "label", "prediction")
 
 
-def retrain_every_month(spark: SparkSession, data_dir: str) -> DataFrame:
+def retrain_every_month(spark: SparkSession, data_dir: str, rounds: int = GBT_ROUNDS) -> DataFrame:
     """Backtest the monthly retrain: one independent model per warehouse month.
 
     The month list is small (one entry per month); each month is one
@@ -131,7 +131,7 @@ def retrain_every_month(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = _warehouse(spark, data_dir)
     months = [(r["year"], r["month"]) for r in
               warehouse.select("year", "month").distinct().orderBy("year", "month").collect()]
-    results = [_retrain(spark, warehouse, y, m, None) for y, m in months]
+    results = [_retrain(spark, warehouse, y, m, None, rounds) for y, m in months]
     return spark.createDataFrame(results, RETRAIN_SCHEMA)
 
 
@@ -179,34 +179,32 @@ def bar_windows(bars: DataFrame, size: int = LOOKBACK) -> DataFrame:
     )
 
 
-def fit_lookback_forecaster(spark: SparkSession, data_dir: str):
+def fit_lookback_forecaster(spark: SparkSession, data_dir: str, rounds: int = GBT_ROUNDS):
     """Fit the lookback forecaster on the history and save it for the live job."""
     ensure_spark_checkpointing(spark)
     windows = bar_windows(read_table(spark, data_dir, "minute_bars"))
-    model = M.fit_lookback(windows)
-    M.save_model(model, lookback_model_path(spark, data_dir))
+    model = M.fit_lookback(windows, rounds)
+    M.save_model(model, lookback_model_path(spark, data_dir, rounds))
     return model, windows
 
 
-def load_or_fit_forecaster(spark: SparkSession, data_dir: str):
+def load_or_fit_forecaster(spark: SparkSession, data_dir: str, rounds: int = GBT_ROUNDS):
     """The saved forecaster of ``data_dir``'s history; fitted first if absent."""
-    path = lookback_model_path(spark, data_dir)
-    try:
-        return M.load_model(path)
-    except Exception:
-        model, _ = fit_lookback_forecaster(spark, data_dir)
-        return model
+    path = lookback_model_path(spark, data_dir, rounds)
+    if read_if_exists(spark, f"{path}/metadata", fmt="text") is None:
+        return fit_lookback_forecaster(spark, data_dir, rounds)[0]
+    return M.load_model(path)
 
 
-def fit_lookback_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def fit_lookback_model(spark: SparkSession, data_dir: str, rounds: int = GBT_ROUNDS) -> DataFrame:
     """Train the live forecaster on standardized 32-close windows of the history."""
-    model, windows = fit_lookback_forecaster(spark, data_dir)
+    model, windows = fit_lookback_forecaster(spark, data_dir, rounds)
     return M.score_windows(model, windows).select("series", "timestamp", "label", "prediction")
 
 
-def batch_tick_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+def batch_tick_forecast(spark: SparkSession, data_dir: str, rounds: int = GBT_ROUNDS) -> DataFrame:
     """Score every full tick window with the saved forecaster, in batch."""
-    model = load_or_fit_forecaster(spark, data_dir)
+    model = load_or_fit_forecaster(spark, data_dir, rounds)
     windows = TK.windows(TK.valid(read_table(spark, data_dir, "tick_messages")))
     scored = M.score_windows(model, windows)
     return scored.select(
