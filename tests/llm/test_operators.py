@@ -172,13 +172,37 @@ def test_contaminated_words(spark, docs, rows):
     assert any(w[2] for w in want)
 
 
-def test_repeated_line_chunks_leave_once(spark, docs, rows):
-    got = {(r["doc_id"], r["n_lines"]): r for r in line_chunks.drop_repeated_chunks(docs).collect()}
-    chunks = Counter("\n".join(t.split("\n")[a:a + n]) for _, t in set(rows) for a, n in line_chunks.chunk_lines(t.encode().split(b"\n")) if n > 1)
-    left = Counter("\n".join(r["text"].split("\n")[a:a + n]) for r in got.values() for a, n in line_chunks.chunk_lines(r["text"].encode().split(b"\n")) if n > 1)
-    repeated = [c for c, n in chunks.items() if n > 1]
-    assert repeated and all(left[c] <= 1 for c in repeated)
-    assert sum(r["n_removed_lines"] for r in got.values()) == sum((n - 1) * (c.count("\n") + 1) for c, n in chunks.items())
+def _without_repeated_lines(rows):
+    """(doc_id, text, lines, removed lines): a line leaves if it and a neighbour stood together before."""
+    seen, want = set(), {}
+    for i, t in sorted(set(rows), key=lambda row: (row[0] is not None, row[0] or 0)):
+        lines, gone = t.split("\n"), set()
+        for a, pair in enumerate(zip(lines, lines[1:])):
+            if pair in seen:
+                gone |= {a, a + 1}
+            seen.add(pair)
+        want[i, t] = (i, "\n".join(x for a, x in enumerate(lines) if a not in gone), len(lines), len(gone))
+    return [want[row] for row in rows]
+
+
+def test_repeated_passages_of_lines_leave_once(docs, rows):
+    want = _without_repeated_lines(rows)
+    assert any(w[3] for w in want)
+    for broadcast_keys in (line_chunks.BROADCAST_KEYS, 0):
+        with pytest.MonkeyPatch.context() as patch:
+            patch.setattr(line_chunks, "BROADCAST_KEYS", broadcast_keys)
+            _same(line_chunks.drop_repeated_chunks(docs).collect(), want)
+
+
+def test_short_passages_leave_whole_in_any_surroundings(spark):
+    passages = [[f"passage {p} line {k}" for k in range(2 + p % 7)] for p in range(70)]
+    around = lambda i, p, side: [f"{side} {k} of {p} in {i}" for k in range(1 + (i + p) % 4)]
+    texts = ["\n".join(line for p, passage in enumerate(passages) for line in (*around(i, p, "before"), *passage, *around(i, p, "after")))
+             for i in range(3)]
+    got = sorted(line_chunks.drop_repeated_chunks(_frame(spark, texts)).collect())
+    assert got[0]["text"] == texts[0]
+    for i in (1, 2):
+        assert got[i]["text"].split("\n") == [x for p in range(70) for x in (*around(i, p, "before"), *around(i, p, "after"))]
 
 
 def test_chunks_do_not_shift_with_lines_before_them():
