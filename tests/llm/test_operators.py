@@ -66,17 +66,46 @@ def test_token_counts_equal_the_tokenizers(docs, rows):
         token_counts.count_tokens(docs, _tokenizer("byte_bpe_50k.json"))
 
 
-def test_suffix_dedup_removes_exactly_the_repeated_strings(docs, rows):
+def _without_repeated_strings(rows):
     times = Counter(t.encode()[s:s + 200] for _, t in rows for s in range(len(t.encode()) - 199))
     want = []
     for i, t in rows:
         data = t.encode()
         gone = {p for s in range(len(data) - 199) if times[data[s:s + 200]] > 1 for p in range(s, s + 200)}
         want.append((i, len(data), len(gone), bytes(b for p, b in enumerate(data) if p not in gone)))
-    got = [(r["doc_id"], r["n_bytes"], sum(x["end"] - x["start"] for x in r["removed"]), bytes(r["kept"]))
-           for r in suffix_dedup.remove_repeats(docs).collect()]
     assert any(w[2] for w in want)
-    _same(got, want)
+    return want
+
+
+def _suffix_dedup(docs):
+    return [(r["doc_id"], r["n_bytes"], sum(x["end"] - x["start"] for x in r["removed"]), bytes(r["kept"]))
+            for r in suffix_dedup.remove_repeats(docs).collect()]
+
+
+def test_suffix_dedup_removes_exactly_the_repeated_strings(docs, rows, monkeypatch):
+    want = _without_repeated_strings(rows)
+    _same(_suffix_dedup(docs), want)
+    monkeypatch.setattr(suffix_dedup, "MERGED_STRETCHES", 1)
+    _same(_suffix_dedup(docs), want)
+
+
+def test_no_task_merges_all_surroundings_of_a_passage(spark, monkeypatch):
+    rng = random.Random(8)
+    noise = lambda n: "".join(rng.choices("abcdefghij ", k=n))
+    passage = noise(260)
+    texts = [noise(150) + passage[:260 - i % 9] + noise(150) for i in range(1000)]
+    merge = suffix_dedup._merge
+
+    def bounded(batches):
+        batches = list(batches)
+        keys = Counter(key for batch in batches for key in batch["key"].to_pylist())
+        if max(keys.values(), default=0) > 800:
+            raise ValueError("too many stretches of one anchor in a task")
+        return merge(iter(batches))
+
+    monkeypatch.setattr(suffix_dedup, "_merge", bounded)
+    docs = _frame(spark, texts)
+    _same(_suffix_dedup(docs), _without_repeated_strings([(r["doc_id"], r["text"]) for r in docs.collect()]))
 
 
 def test_merged_transforms_find_all_repeated_strings(monkeypatch):

@@ -10,9 +10,11 @@ serves a run of neighbouring strings, which together make a stretch of text:
    whole, and an anchor found once is done with; neither needs its text again.
 2. Of different stretches with equal anchors, one copy each is fetched. Their
    Burrows-Wheeler transforms are merged, which shows the strings they share.
+3. A passage in very many texts has as many different stretches at its edges, too
+   many to merge in one task. The hashes of their single strings are counted.
 
 Copies within a task are settled there, so a passage found everywhere reaches its
-group once per task.
+group once per task. No step gathers all stretches of such an anchor.
 """
 
 from __future__ import annotations
@@ -36,8 +38,12 @@ ANCHOR = np.dtype([("key", "<u8"), ("stretch", "<u8"), ("doc", "<i8"), ("start",
 COPY = 2
 #: Anchors compared in one group.
 ANCHORS_PER_GROUP = 400_000
-#: Bytes of stretches whose transforms are merged at a time, unless those of a single anchor are more.
+#: Bytes of stretches whose transforms are merged at a time.
 MERGED_BYTES = 1 << 18
+#: Anchors with more different stretches than fit into one merge have their strings counted.
+MERGED_STRETCHES = MERGED_BYTES // (LENGTH + CHOICES)
+#: Anchors with several stretches up to this number are broadcast (9 bytes each); more are joined by a shuffle.
+BROADCAST_ANCHORS = 1_000_000
 #: About how many bytes of text have one anchor.
 BYTES_PER_ANCHOR = CHOICES // 2
 
@@ -75,23 +81,25 @@ def anchors(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.
     return of, starts[new] - begin, chosen[new] - begin, starts[last] - starts[new] + LENGTH
 
 
+def _grouped(found: np.ndarray, groups: int) -> pa.RecordBatch:
+    """Packed anchors, dealt out by their stretch."""
+    # Of equal stretches one goes to its group; the others are known to repeat and go anywhere.
+    _, first, inverse, times = np.unique(found[["key", "stretch"]], return_index=True, return_inverse=True, return_counts=True)
+    found["known"] = np.where(times[inverse] > 1, COPY, 0)
+    found["known"][first] = times > 1
+    spread = np.where(found["known"] == COPY, found["doc"].astype(np.uint64), found["stretch"])
+    group = (spread >> np.uint64(32)) * np.uint64(groups) >> np.uint64(32)
+    order = np.argsort(group, kind="stable")
+    found, group = found[order], group[order].astype(np.int64)
+    cuts = np.flatnonzero(np.r_[True, group[1:] != group[:-1]])
+    return pa.record_batch([pa.array(group[cuts]), pa.array([x.tobytes() for x in np.split(found, cuts[1:])], pa.binary())],
+                           ["group", "anchors"])
+
+
 def _deal(batches, groups: int):
-    """Packed anchors of a task's texts, dealt out by their key."""
+    """The anchors of a task's texts, in groups."""
     from xxhash import xxh3_64_intdigest
 
-    def send(found: np.ndarray):
-        # Of equal stretches one goes to its key; the others are known to repeat and go anywhere.
-        _, first, inverse, times = np.unique(found[["key", "stretch"]], return_index=True, return_inverse=True, return_counts=True)
-        found["known"] = np.where(times[inverse] > 1, COPY, 0)
-        found["known"][first] = times > 1
-        spread = np.where(found["known"] == COPY, found["doc"].astype(np.uint64), found["key"])
-        group = (spread >> np.uint64(32)) * np.uint64(groups) >> np.uint64(32)
-        order = np.argsort(group, kind="stable")
-        found, group = found[order], group[order].astype(np.int64)
-        cuts = np.flatnonzero(np.r_[True, group[1:] != group[:-1]])
-        return pa.record_batch([pa.array(group[cuts]), pa.array([x.tobytes() for x in np.split(found, cuts[1:])], pa.binary())],
-                               ["group", "anchors"])
-
     held, size = [], 0
     for batch, texts in slices(batches):
         docs = batch["doc"].to_pylist()
@@ -104,27 +112,43 @@ def _deal(batches, groups: int):
         held.append(found)
         size += len(found)
         if size > 2 * ANCHORS_PER_GROUP:
-            yield send(np.concatenate(held))
+            yield _grouped(np.concatenate(held), groups)
             held, size = [], 0
     if size:
-        yield send(np.concatenate(held))
+        yield _grouped(np.concatenate(held), groups)
+
+
+def _deal_strings(batches, groups: int):
+    """Every string of a task's stretches, in groups, as a stretch of its own."""
+    from xxhash import xxh3_64_intdigest
+
+    held, size = [], 0
+    for batch in batches:
+        for doc, start, stretch in zip(*(batch[c].to_pylist() for c in ("doc", "start", "stretch"))):
+            found = np.zeros(len(stretch) - LENGTH + 1, ANCHOR)
+            found["doc"], found["start"], found["size"] = doc, start + np.arange(len(found)), LENGTH
+            found["key"] = found["stretch"] = [xxh3_64_intdigest(stretch[k:k + LENGTH]) for k in range(len(found))]
+            held.append(found)
+            size += len(found)
+            if size > 2 * ANCHORS_PER_GROUP:
+                yield _grouped(np.concatenate(held), groups)
+                held, size = [], 0
+    if size:
+        yield _grouped(np.concatenate(held), groups)
 
 
 def _settle(table: pa.Table) -> pa.Table:
-    """What a group of anchors says about stretches: they repeat, or their text must be compared."""
+    """The stretches of a group that repeat, without a key, and one of each different stretch, with the key of its anchor."""
     found = np.frombuffer(b"".join(table["anchors"].to_pylist()), ANCHOR)
     copies, found = found[found["known"] == COPY], found[found["known"] != COPY]
     found = found[np.lexsort((found["stretch"], found["key"]))]
-    new_key = np.r_[True, found["key"][1:] != found["key"][:-1]][:len(found)]
-    new = new_key | np.r_[True, found["stretch"][1:] != found["stretch"][:-1]][:len(found)]
+    new = np.r_[True, (found["key"][1:] != found["key"][:-1]) | (found["stretch"][1:] != found["stretch"][:-1])][:len(found)]
     kind = np.cumsum(new) - 1
     repeats = (np.bincount(kind, minlength=1)[kind] > 1) | (found["known"] > 0) if len(found) else new
-    differ = np.bincount((np.cumsum(new_key) - 1)[new], minlength=1)[np.cumsum(new_key) - 1] > 1 if len(found) else new
-    out = np.concatenate([copies, found[repeats], found[new & differ]])
-    compare = np.zeros(len(out), bool)
-    compare[len(out) - int((new & differ).sum()):] = True
+    out = np.concatenate([copies, found[repeats], found[new]])
+    different = np.arange(len(out)) >= len(out) - int(new.sum())
     return pa.table({"doc": out["doc"], "start": out["start"].astype(np.int64), "size": out["size"].astype(np.int64),
-                     "key": pa.array(out["key"].astype(np.int64), mask=~compare)})
+                     "key": pa.array(out["key"].astype(np.int64), mask=~different)})
 
 
 def _merge(batches):
@@ -163,13 +187,29 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     groups = max(1, size // BYTES_PER_ANCHOR // ANCHORS_PER_GROUP)
     settled = staged(as_bytes(docs, "doc").mapInArrow(lambda batches: _deal(batches, groups), "group bigint, anchors binary")
                      .groupBy("group").applyInArrow(_settle, "doc bigint, start bigint, size bigint, key bigint"), "anchors")
-    wanted = settled.where("key is not null").groupBy("doc").agg(F.collect_set(F.struct("key", "start", "size")).alias("stretches"))
+    different = settled.where("key is not null")
+    shared = staged(different.groupBy("key").count().where("count > 1").select("key", (F.col("count") > MERGED_STRETCHES).alias("many")),
+                    "shared-anchors")
+    n_shared = shared.count()
+    different = different.join(F.broadcast(shared) if n_shared <= BROADCAST_ANCHORS else shared, "key")
     body = docs.select("doc", F.col("text").cast("binary").alias("text")).dropDuplicates(["doc"])
-    stretches = body.join(wanted, "doc").select("doc", "text", F.explode("stretches").alias("at")).select(
-        "doc", "at.key", "at.start", F.expr("substring(text, int(at.start) + 1, int(at.size))").alias("stretch"))
-    shared = stretches.repartition("key").sortWithinPartitions("key").mapInArrow(_merge, "doc bigint, start bigint, size bigint")
-    spans = settled.where("key is null").select("doc", "start", "size").union(shared).groupBy("doc").agg(
-        F.sort_array(F.collect_set(F.struct("start", "size"))).alias("spans"))
+
+    def stretches(of: DataFrame) -> DataFrame:
+        wanted = of.groupBy("doc").agg(F.collect_set(F.struct("key", "start", "size")).alias("stretches"))
+        return body.join(wanted, "doc").select("doc", "text", F.explode("stretches").alias("at")).select(
+            "doc", "at.key", "at.start", F.expr("substring(text, int(at.start) + 1, int(at.size))").alias("stretch"))
+
+    spans = settled.where("key is null").select("doc", "start", "size").union(
+        stretches(different.where("not many")).repartition("key").sortWithinPartitions("key").mapInArrow(
+            _merge, "doc bigint, start bigint, size bigint"))
+    strings = different.where("many").agg(F.sum(F.col("size") - LENGTH + 1)).first()[0] if n_shared else None
+    if strings:
+        parts = strings // ANCHORS_PER_GROUP + 1
+        spans = spans.union(
+            stretches(different.where("many")).mapInArrow(lambda batches: _deal_strings(batches, parts), "group bigint, anchors binary")
+            .groupBy("group").applyInArrow(_settle, "doc bigint, start bigint, size bigint, key bigint")
+            .where("key is null").select("doc", "start", "size"))
+    spans = spans.groupBy("doc").agg(F.sort_array(F.collect_set(F.struct("start", "size"))).alias("spans"))
 
     def cut(batches):
         for batch in batches:
