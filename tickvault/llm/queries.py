@@ -12,8 +12,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickvault.llm import (class_lm, decontamination, line_chunks, mixing, quality, simhash, suffix_dedup, token_counts,
-                           token_files, toxicity)
+from tickvault.llm import (class_lm, decontamination, line_chunks, mixing, packing, quality, simhash, suffix_dedup,
+                           token_counts, token_files, toxicity)
 from tickvault.llm.staged import new_folder
 from tickvault.sources.tables import table_path
 
@@ -91,3 +91,8 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     cut = suffix_dedup.remove_repeats(table(spark, data_dir, "documents"))
     return cut.select("doc_id", "n_bytes", (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
                       F.size("removed").cast("bigint").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def packed_sequences(spark: SparkSession, data_dir: str, context: int = 1024) -> DataFrame:
+    """The training sequence and place in it of each document: as few sequences of the context length as possible."""
+    return packing.pack(table(spark, data_dir, "documents"), tokenizer_file("byte_bpe_50k.json"), 2, context)
