@@ -12,8 +12,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickvault.llm import (class_lm, decontamination, line_chunks, mixing, packing, quality, simhash, suffix_dedup,
-                           token_counts, token_files, toxicity)
+from tickvault.llm import (class_lm, decontamination, line_chunks, mixing, packing, phrases, quality, simhash,
+                           suffix_dedup, token_counts, token_files, toxicity)
 from tickvault.llm.staged import new_folder
 from tickvault.sources.tables import table_path
 
@@ -96,3 +96,8 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, data_dir: str, context: int = 1024) -> DataFrame:
     """The training sequence and place in it of each document: as few sequences of the context length as possible."""
     return packing.pack(table(spark, data_dir, "documents"), tokenizer_file("byte_bpe_50k.json"), 2, context)
+
+
+def strongest_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2000 phrases of up to four words in each language whose words belong together most."""
+    return phrases.collocations(table(spark, data_dir, "documents"))
