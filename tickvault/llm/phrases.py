@@ -33,8 +33,8 @@ from xxhash import xxh3_64_intdigest
 from tickvault.llm.staged import staged
 from tickvault.llm.words import FLUSH_WORDS, as_bytes, slices
 
-#: Positions in a block of occurrences, unless a single document has more.
-BLOCK_POSITIONS = 2_000_000
+#: Positions in a block of occurrences, unless a single document has more. A task holds some ten times 8 bytes for each.
+BLOCK_POSITIONS = 500_000
 #: Bits of the largest semi-join table (16 MB).
 MOST_BITS = 1 << 27
 POSITIVE = (1 << 63) - 1
