@@ -119,4 +119,4 @@ REAL_PUTS = _struct(
     ("series", _S), ("timestamp", _NTZ), ("close", _D), ("msg_offset", _L), ("received_at", _NTZ), ("batch_id", _I),
 )
 PRED_PUTS = REAL_PUTS
-LATEST_PUTS = REAL_PUTS
+LATEST_POINTS = T.StructType(REAL_PUTS.fields[:-1])
