@@ -24,6 +24,7 @@ from tickvault.operators.features import daily_bar_features
 from tickvault.operators.timeline import assign_slices, minute_gaps as _gaps, rebase, time_bounds
 from tickvault.schemas import FEATURE_ROW_COLUMNS, PROCESSED_FEATURES, WAREHOUSE_FEATURES
 from tickvault.session import materialize, new_run_dir
+from tickvault.sinks.outbox import publish_missing
 from tickvault.sinks.tables import append_new_keys, overwrite_partitions, read_if_exists, read_or_empty
 from tickvault.sinks.topics import publish
 from tickvault.sources.tables import read_table
@@ -287,7 +288,11 @@ def batch_messages_of(bars: DataFrame) -> DataFrame:
     A slice is bounded, so the packing aggregation never holds more than one
     slice per group, whatever the size of the instrument.
     """
-    sliced = assign_slices(bars)
+    return pack_slices(assign_slices(bars))
+
+
+def pack_slices(sliced: DataFrame) -> DataFrame:
+    """One message for each slice of history rows with their ``slice_index`` and ``row_index``."""
     values = {name: F.col(name) for name in ["open", "high", "low", "close", "volume"]}
     return sliced.groupBy("series", "slice_index").agg(
         F.count(F.lit(1)).cast("int").alias("n_rows"),
@@ -303,6 +308,20 @@ def publish_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_or_empty(spark, topic, BATCH_TOPIC)
 
 
+def send_batches(bars: DataFrame, topic: str, log: str, run: int) -> None:
+    """Send every slice of the history that the batch topic lacks; a run that broke off is finished by the next."""
+    sliced = assign_slices(bars)
+    slices = sliced.select("series", "slice_index").distinct()
+    publish_missing(slices, lambda missing: pack_slices(sliced.join(missing, ["series", "slice_index"], "left_semi")),
+                    topic, log, run, ["slice_index"])
+
+
+def send_ticks(bars: DataFrame, topic: str, log: str, run: int) -> None:
+    """Send a tick message for every history row that the tick topic lacks, as :func:`send_batches` does for slices."""
+    publish_missing(bars.select("row_id"), lambda missing: tick_messages_of(bars.join(missing, "row_id", "left_semi")),
+                    topic, log, run, ["row_id"])
+
+
 # The queries this module offers, by name.
 QUERIES = (
     "clean_bars",
