@@ -2,21 +2,25 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml import PipelineModel
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickvault.config import FEATURE_COLUMNS, GBT_ROUNDS, HORIZON_MINUTES, LOOKBACK
 from tickvault.functions.timetext import plus_minutes
 from tickvault.models import training as M
+from tickvault.models.registry import MonthlyModels
 from tickvault.operators.candles import minute_bars
 from tickvault.operators.clean import clean_bars
 from tickvault.operators.features import add_features, daily_bar_features
 from tickvault.operators.sequence import ordered_positions, trailing_values
+from tickvault.plans.history import backfill_features
 from tickvault.plans.serving import actual_vs_predicted
 from tickvault.plans.training import load_or_fit_forecaster
 from tickvault.session import ensure_spark_checkpointing, materialize, new_run_dir
-from tickvault.sinks.tables import append_new_keys
-from tickvault.sources.tables import read_table
+from tickvault.sinks.tables import read_if_exists
+from tickvault.sources.tables import read_table, table_path
+from tickvault.streaming.handover import current_bar_forecasts, run_bar_forecasts
 
 
 def missing_forecasts(points: DataFrame) -> DataFrame:
@@ -32,15 +36,65 @@ def missing_forecasts(points: DataFrame) -> DataFrame:
     return due.join(points.where("predicted_close is not null"), ["series", "timestamp"], "left_anti")
 
 
+def fill_forecast_gaps(points: DataFrame, model: PipelineModel, table: str) -> DataFrame:
+    """Put the forecasts that ``points`` call for into the prediction table at path ``table``, and return them.
+
+    Forecasts that are in ``points`` or in the table stay as they are, so a rerun adds and returns nothing."""
+    missing = missing_forecasts(points)
+    stored = read_if_exists(points.sparkSession, table)
+    if stored is not None:
+        missing = missing.join(stored, ["series", "timestamp"], "left_anti")
+    filled = materialize(M.score_windows(model, missing).select("series", "timestamp", "last_close", F.col("prediction").alias("close")))
+    filled.write.mode("append").parquet(table)
+    return filled
+
+
 def forecast_gap_fill(spark: SparkSession, data_dir: str, rounds: int = GBT_ROUNDS) -> DataFrame:
     """Make the forecasts that the live job failed to store, as after restarts, and store them."""
     ensure_spark_checkpointing(spark)
-    missing = missing_forecasts(materialize(actual_vs_predicted(spark, data_dir)))
-    scored = M.score_windows(load_or_fit_forecaster(spark, data_dir, rounds), missing)
-    path = f"{new_run_dir(spark, 'forecast_gap_fill')}/predictions"
-    append_new_keys(spark, scored.select("series", "timestamp", "last_close", F.col("prediction").alias("close")), path,
-                    ["series", "timestamp"])
-    return spark.read.parquet(path)
+    table = f"{new_run_dir(spark, 'forecast_gap_fill')}/pred_stream"
+    return fill_forecast_gaps(materialize(actual_vs_predicted(spark, data_dir)), load_or_fit_forecaster(spark, data_dir, rounds), table)
+
+
+def forecast_ahead(points: DataFrame, model: PipelineModel, steps: int = 60, size: int = LOOKBACK) -> DataFrame:
+    """Forecast ``steps`` minutes from the latest ``size`` real prices of each series, each forecast building on those before.
+
+    ``points`` holds series, timestamp and actual_close. A series with fewer prices gets no rows."""
+    latest = Window.partitionBy("series").orderBy(F.desc("timestamp"))
+    window = F.sort_array(F.collect_list(F.struct("timestamp", "actual_close"))).alias("points")
+    now = (points.where("actual_close is not null").withColumn("rank", F.row_number().over(latest)).where(F.col("rank") <= size)
+           .groupBy("series").agg(window).where(F.size("points") == size)
+           .select("series", F.element_at("points", -1).alias("newest"), F.col("points.actual_close").alias("path")))
+    for step in range(1, steps + 1):
+        due = now.withColumn("closes", F.slice("path", step, size))
+        now = M.score_windows(model, due).select("series", "newest", F.concat("path", F.array("prediction")).alias("path"))
+        if step % 10 == 0:  # keeps plans short
+            now = materialize(now)
+    ahead = now.select("series", "newest", F.posexplode(F.slice("path", size + 1, steps)).alias("step", "close"))
+    return ahead.select("series", (F.col("step") + 1).alias("step"), plus_minutes("newest.timestamp", F.col("step") + 1).alias("timestamp"),
+                        F.col("newest.actual_close").alias("last_close"), "close")
+
+
+def next_hour_forecast(spark: SparkSession, data_dir: str, rounds: int = GBT_ROUNDS) -> DataFrame:
+    """The next 60 minutes of each instrument's chart."""
+    ensure_spark_checkpointing(spark)
+    return forecast_ahead(actual_vs_predicted(spark, data_dir), load_or_fit_forecaster(spark, data_dir, rounds))
+
+
+def live_model_handover(spark: SparkSession, data_dir: str, rounds: int = GBT_ROUNDS) -> DataFrame:
+    """Train a model on each month, and forecast the stream of bars with the latest one of an earlier month."""
+    ensure_spark_checkpointing(spark)
+    root = new_run_dir(spark, "live_model_handover")
+    models = MonthlyModels(f"{root}/models")
+    columns = ["series", "timestamp", "year", "month", *FEATURE_COLUMNS, "future_close"]
+    features = materialize(read_table(spark, data_dir, "warehouse_features").select(columns)
+                           .unionByName(backfill_features(spark, data_dir).select(columns)).where("moving_avg is not null"))
+    for month in features.select("year", "month").distinct().orderBy("year", "month").collect():
+        model, train, _ = M.fit_month(M.month_rows(features, *month), rounds)
+        train.unpersist()
+        models.publish(spark, model, *month)
+    run_bar_forecasts(spark, table_path(data_dir, "minute_bars"), root, models)
+    return current_bar_forecasts(spark, root)
 
 
 def live_model_forecast(spark: SparkSession, data_dir: str, rounds: int = GBT_ROUNDS) -> DataFrame:
@@ -91,4 +145,4 @@ def compare_forecasters(spark: SparkSession, data_dir: str, rounds: int = GBT_RO
 
 
 # The queries this module offers, by name.
-QUERIES = ("forecast_gap_fill", "live_model_forecast", "compare_forecasters")
+QUERIES = ("forecast_gap_fill", "next_hour_forecast", "live_model_handover", "live_model_forecast", "compare_forecasters")

@@ -120,3 +120,10 @@ REAL_PUTS = _struct(
 )
 PRED_PUTS = REAL_PUTS
 LATEST_POINTS = T.StructType(REAL_PUTS.fields[:-1])
+
+# Streamed bars as stored, and the forecasts made from them.
+STORED_BARS = T.StructType([*MINUTE_BARS.fields, T.StructField("date", T.DateType()), T.StructField("batch_id", _I)])
+BAR_FORECASTS = T.StructType([
+    T.StructField("series", _S), T.StructField("timestamp", _NTZ), T.StructField("model_year", _I), T.StructField("model_month", _I),
+    T.StructField("last_close", _D), T.StructField("close", _D), T.StructField("batch_id", _I),
+])
