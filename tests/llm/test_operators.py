@@ -179,7 +179,8 @@ def test_cutoffs_are_only_chosen_with_proof():
 
 def test_contaminated_words(spark, docs, rows):
     plain = lambda t: re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", re.sub("[A-Z]", lambda m: m[0].lower(), t))
-    items = [(1, rows[3][1]), (2, "x " + " ".join(plain(rows[4][1])[:20])), (3, "one two"), (4, None), (5, "..."), (1, rows[3][1]), (10, "word " * 14)]
+    items = [(1, rows[3][1]), (2, "x " + " ".join(plain(rows[4][1])[:20])), (3, "one two"), (4, None), (5, "..."), (1, rows[3][1]), (10, "word " * 14),
+             (11, " ".join(plain(rows[5][1])[2:6])), (12, " ".join(plain(rows[5][1])[2:9])), (13, "word"), (14, plain(rows[6][1])[0])]
     windows, sizes = defaultdict(set), set()
     for item, text in items:
         words = plain(text or "")
@@ -278,6 +279,33 @@ def test_class_model_counts_and_gains(docs, rows):
     assert all(r["score"] < 0 for r in got)
 
 
+@pytest.mark.parametrize("broadcast_words", [3, 1 << 18])
+def test_class_scores_are_the_probabilities_of_a_plain_class_model(docs, rows, monkeypatch, broadcast_words):
+    rate, parts = class_lm._rated, {}
+
+    def keep(docs, classes, common, states, adds, *totals):
+        parts.update(words={bytes(r["word"]): (r["n"], r["class"]) for r in classes.collect()}, states=states.value, adds=adds)
+        return rate(docs, classes, common, states, adds, *totals)
+
+    monkeypatch.setattr(class_lm, "_rated", keep)
+    got = class_lm.score(docs, F.coalesce(F.col("doc_id") % 3 != 1, F.lit(True)), broadcast_words).collect()
+    words, states, adds = parts["words"], parts["states"], parts["adds"]
+    counts = Counter(w for i, t in rows if i is None or i % 3 != 1 for w in [*t.encode().lower().split(), b"\n"])
+    assert {w: n for w, (n, _) in words.items()} == counts  # every training word has a class
+
+    def probability(word, state):
+        n, group = words.get(word, (0, -1))
+        return (n + 1) * 10 ** adds[state][group]
+
+    for state in range(len(adds)):
+        assert math.isclose(sum(probability(w, state) for w in [*words, b"unseen word"]), 1)
+    want = []
+    for i, t in rows:
+        tokens = [b"\n", *t.encode().lower().split(), b"\n"]
+        want.append((i, len(tokens) - 1, round(sum(math.log10(probability(b, states.get(a, class_lm.CLASSES))) for a, b in zip(tokens, tokens[1:])), 4)))
+    _same([(r["doc_id"], r["n_tokens"], round(r["score"], 4)) for r in got], want)
+
+
 def test_classes_separate_words_that_alternate():
     pairs = np.zeros((20, 20), np.int64)
     for a in range(10):

@@ -1,22 +1,23 @@
 """Language-model scores from a class-based bigram model.
 
-P(word | previous word) = P(class | previous class) * P(word | class). Exchange
-clustering assigns classes: starting from a split by frequency, items move one at
-a time to the class that gains most likelihood.
-
-The items it moves are the most frequent words, one group of the other words for
-each hash of their last three letters (which tell much about language and kind of
-a word), and the end of a text. Their number is fixed, so the matrix of
-neighbouring items that reaches the driver is too; it counts all training texts.
-Word counts stay a distributed table. Frequent words are looked up in a broadcast
-dictionary, and the others are joined.
+P(word | previous word) = P(class | state) * P(word | class), where the state is the
+class of the previous word. Exchange clustering gives every word of the training
+texts its class:
+
+1. On the driver, the most frequent words are exchanged one at a time, always to the
+   class that gains most likelihood. Their number is fixed.
+2. In distributed sweeps over the corpus, each word gathers the states beside all its
+   occurrences and moves to the class that these fit best. Only the small matrix of
+   classes and states is broadcast; what is known of each word stays a table.
+
+States come from a broadcast dictionary of frequent words. All others share one state
+as a previous word, but each has a class, and is joined to it when texts are scored.
 """
 
 from __future__ import annotations
 
 from collections import Counter
 from math import log10
-from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -27,27 +28,31 @@ from pyspark.sql import functions as F
 from tickvault.llm.staged import staged
 from tickvault.llm.words import as_bytes, frequent_words, slices, word_counts
 
-#: Items of the clustering: the end of a text, groups of words by their ending, and single words.
-ENDINGS = 512
-SINGLE_WORDS = 1023
-ITEMS = 1 + ENDINGS + SINGLE_WORDS
-CLASSES = 48
-SWEEPS = 8
+#: Items exchanged on the driver: the end of a text, all less frequent words together, and single words.
+ITEMS = 1024
+CLASSES = 96
+#: States of a previous word: its class, or that of words outside the dictionary.
+STATES = CLASSES + 1
+#: Passes through the items on the driver, and sweeps through all words.
+ITEM_SWEEPS = 6
+WORD_SWEEPS = 2
+#: Tokens whose neighbours a task counts at a time.
+TOKENS_AT_ONCE = 1_000_000
 #: The end of a text in word tables. No word holds white space.
 END = b"\n"
 #: How many transitions the class frequencies count for when transitions are smoothed.
 PRIOR = 5.0
 
 
-def ending_item(word: bytes) -> int:
-    return 1 + crc32(word[-3:]) % ENDINGS
+class Default(dict):
+    """A dictionary with one value for all missing keys, which it doesn't keep."""
 
+    def __init__(self, known, value: int):
+        super().__init__(known)
+        self.value = value
 
-class Items(dict):
-    """Item of each frequent word; other words belong to the group of their ending."""
-
-    def __missing__(self, word):
-        return ending_item(word)
+    def __missing__(self, key):
+        return self.value
 
 
 def neighbour_counts(docs: DataFrame, singles: dict[bytes, int]) -> np.ndarray:
@@ -55,7 +60,7 @@ def neighbour_counts(docs: DataFrame, singles: dict[bytes, int]) -> np.ndarray:
     known = docs.sparkSession.sparkContext.broadcast(singles)
 
     def count(batches):
-        item = Items(known.value).__getitem__
+        item = Default(known.value, 1).__getitem__
         pairs = np.zeros(ITEMS * ITEMS, np.int64)
         for _, texts in slices(batches):
             words = [w for text in texts for w in (*text.lower().split(), END)]
@@ -86,7 +91,7 @@ def _plogp(x: np.ndarray) -> np.ndarray:
     return x * np.log(np.maximum(x, 1))
 
 
-def exchange_classes(pairs: np.ndarray, n_classes: int = CLASSES, sweeps: int = SWEEPS) -> np.ndarray:
+def exchange_classes(pairs: np.ndarray, n_classes: int = CLASSES, sweeps: int = ITEM_SWEEPS) -> np.ndarray:
     """The class of each item: moves single items while the likelihood of the
     class bigrams grows, at most ``sweeps`` times through all items."""
     pairs = pairs.astype(np.float64)
@@ -127,10 +132,97 @@ def exchange_classes(pairs: np.ndarray, n_classes: int = CLASSES, sweeps: int =
     return of
 
 
-def _items_of(words: DataFrame) -> Column:
-    """The ending group of the words of a table, as in :func:`ending_item`."""
-    last = F.expr("substring(word, greatest(length(word) - 2, 1), 3)")
-    return F.when(F.col("word") == F.lit(END), F.lit(0)).otherwise(1 + F.crc32(last) % ENDINGS)
+def _profiles(before: np.ndarray, after: np.ndarray) -> np.ndarray:
+    """How likely each state is beside a word of each class: log probabilities, with states before and after it as rows."""
+    def logs(counts):
+        smooth = counts + PRIOR * (counts.sum(axis=1, keepdims=True) + 1) / (counts.sum() + len(counts))
+        return np.log(smooth / smooth.sum(axis=0))
+    return np.concatenate([logs(before), logs(after)])
+
+
+def _neighbours(docs: DataFrame, states) -> DataFrame:
+    """(word, seen): for each word, and each part of the corpus, its neighbours as 2^32 * slot + count.
+
+    The slot is the state of the previous word, or STATES + that of the next one."""
+
+    def count(batches):
+        state = Default(states.value, CLASSES).__getitem__
+        end = state(END)
+        numbers: dict[bytes, int] = {}
+        held, size = [], 0
+
+        def flush():
+            pairs, n = np.unique(np.concatenate(held), return_counts=True)
+            word, slot = np.divmod(pairs, 2 * STATES)
+            starts = np.searchsorted(word, np.arange(len(numbers) + 1))
+            return pa.record_batch([pa.array(list(numbers), pa.binary()), pa.ListArray.from_arrays(pa.array(starts, pa.int32()), pa.array((slot << 32) + n))],
+                                   ["word", "seen"])
+
+        for _, texts in slices(batches):
+            for text in texts:
+                words = text.lower().split()
+                words.append(END)
+                ids = np.fromiter((numbers.setdefault(w, len(numbers)) for w in words), np.int64, len(words)) * (2 * STATES)
+                beside = np.fromiter(map(state, words), np.int64, len(words))
+                held += ids + np.r_[end, beside[:-1]], ids[:-1] + STATES + beside[1:]
+                size += len(words)
+                if size > TOKENS_AT_ONCE:
+                    yield flush()
+                    held, size = [], 0
+                    numbers.clear()
+        if held:
+            yield flush()
+
+    return as_bytes(docs).mapInArrow(count, "word binary, seen array<bigint>")
+
+
+def _sweep(docs: DataFrame, states, profiles: np.ndarray) -> tuple[DataFrame, np.ndarray, np.ndarray]:
+    """Move every word to the class that fits its neighbours best.
+
+    Returns (word, n, class), and how often the states stand before and after the words of each class."""
+    sent = docs.sparkSession.sparkContext.broadcast(profiles)
+
+    def move(batches):
+        totals = np.zeros((2 * STATES, CLASSES))
+        held: tuple[bytes, np.ndarray] | None = None
+
+        def settle(words, counts):
+            best = (counts @ sent.value).argmax(axis=1)
+            np.add.at(totals.T, best, counts)
+            n = counts[:, :STATES].sum(axis=1).astype(np.int64)
+            return pa.record_batch([pa.array(words, pa.binary()), pa.array(n), pa.array(best.astype(np.int32)),
+                                    pa.nulls(len(words), pa.list_(pa.float64()))], ["word", "n", "class", "totals"])
+
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            words = batch["word"].to_pylist()
+            # Rows come in order of their words; the last word may go on in the next batch.
+            new = np.fromiter((i == 0 or words[i] != words[i - 1] for i in range(len(words))), bool, len(words))
+            place = np.cumsum(new) - 1
+            seen = batch["seen"].flatten().to_numpy()
+            rows = np.repeat(place, batch["seen"].value_lengths().to_numpy())
+            counts = np.bincount(rows * (2 * STATES) + (seen >> 32), seen & 0xFFFFFFFF, (place[-1] + 1) * 2 * STATES).reshape(-1, 2 * STATES)
+            words = [words[i] for i in np.flatnonzero(new)]
+            if held and held[0] == words[0]:
+                counts[0] += held[1]
+            elif held:
+                yield settle([held[0]], held[1][None])
+            if len(words) > 1:
+                yield settle(words[:-1], counts[:-1])
+            held = words[-1], counts[-1].copy()
+        if held:
+            yield settle([held[0]], held[1][None])
+        yield pa.record_batch([pa.nulls(1, pa.binary()), pa.nulls(1, pa.int64()), pa.nulls(1, pa.int32()),
+                               pa.array([totals.ravel()], pa.list_(pa.float64()))], ["word", "n", "class", "totals"])
+
+    moved = staged(_neighbours(docs, states).repartition("word").sortWithinPartitions("word")
+                   .mapInArrow(move, "word binary, n bigint, class int, totals array<double>"), "word-classes")
+    totals = np.zeros(2 * STATES * CLASSES)
+    for row in moved.select(F.posexplode("totals").alias("at", "n")).groupBy("at").agg(F.sum("n").alias("n")).where("n > 0").collect():
+        totals[row["at"]] = row["n"]
+    before, after = totals.reshape(2, STATES, CLASSES)
+    return moved.where("word is not null").drop("totals"), before, after
 
 
 def score(docs: DataFrame, training: Column, broadcast_words: int = 1 << 18) -> DataFrame:
@@ -139,7 +231,8 @@ def score(docs: DataFrame, training: Column, broadcast_words: int = 1 << 18) ->
     A-Z count as a-z; every text has an end as its last token. Returns doc_id,
     held_out, n_tokens, n_known (tokens seen in training), train_tokens,
     base_score (add-one unigrams), score (the class model) and perplexity (10 to
-    the power of -score / n_tokens). A null or empty text is just an end.
+    the power of -score / n_tokens). A word that no training text holds counts as one
+    more word of each class. A null or empty text is just an end.
     """
     spark = docs.sparkSession
     docs = docs.select(docs["doc_id"].cast("bigint").alias("doc_id"), "text", F.coalesce(training, F.lit(True)).alias("_training"))
@@ -147,72 +240,82 @@ def score(docs: DataFrame, training: Column, broadcast_words: int = 1 << 18) ->
     ends = spark.range(1).select(F.lit(END).alias("word"), F.lit(seen.count()).cast("bigint").alias("n")).where("n > 0")
     counts = staged(word_counts(seen, lower=True).union(ends), "training-words")
     n_total, n_words = (x or 0 for x in counts.agg(F.sum("n"), F.count("*")).first())
-    common = frequent_words(counts.where(F.col("word") != F.lit(END)), broadcast_words).toArrow()
-    words, amounts = common["word"].to_pylist(), common["n"].to_pylist()
-    top = sorted(range(len(words)), key=lambda i: (-amounts[i], words[i]))[:SINGLE_WORDS]
-    singles = {words[i]: 1 + ENDINGS + rank for rank, i in enumerate(top)} | {END: 0}
-    pairs = neighbour_counts(seen, singles)
+    common = frequent_words(counts.where(F.col("word") != F.lit(END)), broadcast_words).union(ends)
+    top = sorted(((-r["n"], bytes(r["word"])) for r in common.orderBy(F.desc("n"), "word").limit(ITEMS - 1).collect() if r["word"] != END))
+    items = {END: 0} | {word: i for i, (_, word) in enumerate(top[:ITEMS - 2], 2)}
+    pairs = neighbour_counts(seen, items)
     of = exchange_classes(pairs)
 
-    # Different words of each item: of an ending, those that aren't items of their own.
-    kinds = np.zeros(ITEMS)
-    for row in counts.groupBy(_items_of(counts).alias("item")).count().collect():
-        kinds[row["item"]] = row["count"]
-    for word, item in singles.items():
-        if word != END:
-            kinds[ending_item(word)] -= 1
-            kinds[item] += 1
-    member = np.eye(CLASSES)[of]
-    between = member.T @ pairs @ member
-    share = (between.sum(axis=0) + 1) / (between.sum() + CLASSES)
-    step = np.log10((between + PRIOR * share) / (between.sum(axis=1, keepdims=True) + PRIOR))
-    emit = -np.log10(member.T @ pairs.sum(axis=0) + member.T @ kinds + 1)
-    known = spark.sparkContext.broadcast({w: (n, singles.get(w, 0) or ending_item(w)) for w, n in zip(words, amounts)})
-    n_ends = seen.count()
-
-    class Numbered(dict):
-        """Words to positions in the arrays of known words, others to that of their ending."""
-
-        def __missing__(self, word):
-            return -ending_item(word)
+    member, state = np.eye(CLASSES)[of], np.eye(STATES)[of]
+    member[1], state[1] = 0, np.eye(STATES)[CLASSES]
+    profiles = _profiles(state.T @ pairs @ member, state.T @ pairs.T @ member)
+    states = spark.sparkContext.broadcast({word: int(of[i]) for word, i in items.items()})
+    for sweep in range(WORD_SWEEPS):
+        if sweep:
+            known = classes.join(common.select("word"), "word", "left_semi").toArrow()
+            states = spark.sparkContext.broadcast(dict(zip(known["word"].to_pylist(), known["class"].to_pylist())))
+        classes, before, after = _sweep(seen, states, profiles)
+        profiles = _profiles(before, after)
+
+    kinds = np.zeros(CLASSES)
+    for row in classes.groupBy("class").count().collect():
+        kinds[row["class"]] = row["count"]
+    size = before.sum(axis=0)
+    share = (size + 1) / (size.sum() + CLASSES)
+    step = (before + PRIOR * share) / (before.sum(axis=1, keepdims=True) + PRIOR)
+    # What a word adds beside the logarithm of its count + 1, by state and class; the last column is for unseen words.
+    each = step / (size + kinds + 1)
+    adds = np.log10(np.column_stack([each, each.sum(axis=1)]))
+    return _rated(docs, classes, common, states, adds, n_total, n_words)
+
+
+def _rated(docs: DataFrame, classes: DataFrame, common: DataFrame, states, adds: np.ndarray, n_total: int, n_words: int) -> DataFrame:
+    """Score texts: the words of ``common`` in the tasks that read them, others once joined to their classes."""
+    spark = docs.sparkSession
+    table = classes.join(common.select("word"), "word", "left_semi").toArrow()
+    known = spark.sparkContext.broadcast([table[name].to_pylist() for name in ("word", "n", "class")])
 
     def rate(batches):
-        table = known.value
-        number = Numbered(zip(table, range(len(table)))).__getitem__
-        items = np.array([item for _, item in table.values()] or [0])
-        logs = np.log10(np.array([n for n, _ in table.values()] or [0]) + 1.0)
+        words_known, n, of = known.value
+        number = Default(zip(words_known, range(len(words_known))), -1).__getitem__
+        logs, of = np.log10(np.array([*n, 0]) + 1.0), np.array([*of, 0])
+        state = Default(states.value, CLASSES).__getitem__
+        state_of = np.array([*map(state, words_known), CLASSES])
+        start = state(END)
         row = TaskContext.get().partitionId() << 40
         for batch, texts in slices(batches):
-            out = [[], [], [], [], [], [], [], []]
+            out = [[], [], [], [], [], [], [], [], [], []]
             for doc_id, held_out, text in zip(batch["doc_id"].to_pylist(), batch["held_out"].to_pylist(), texts):
                 row += 1
                 words = text.lower().split()
+                words.append(END)
                 ids = np.fromiter(map(number, words), np.int64, len(words))
-                other = ids < 0
-                classes = np.r_[of[0], of[np.where(other, -ids, items[np.maximum(ids, 0)])], of[0]]
-                model = float(step[classes[:-1], classes[1:]].sum() + emit[classes[1:]].sum())
-                counted = float(logs[ids[~other]].sum()) + log10(n_ends + 1)
-                rest = Counter([words[i] for i in np.flatnonzero(other)])
+                before = np.r_[start, state_of[ids[:-1]]]
+                found = ids >= 0
+                counted = float(logs[ids[found]].sum())
+                model = float(adds[before[found], of[ids[found]]].sum())
+                rest = Counter((words[i], int(before[i])) for i in np.flatnonzero(~found))
                 # White space is in no word, so this key finds none and spreads such rows evenly.
-                keys = list(rest) or [b" %d" % row]
+                keys = list(rest) or [(b" %d" % row, 0)]
                 more = [None] * (len(keys) - 1)
                 for column, values in zip(out, (
-                        keys, list(rest.values()) or [0], [row] * len(keys), [doc_id, *more], [held_out, *more],
-                        [len(words) + 1, *more], [int((~other).sum()) + (n_ends > 0), *more], [(counted, model), *more])):
+                        [w for w, _ in keys], [s for _, s in keys], list(rest.values()) or [0], [row] * len(keys), [doc_id, *more],
+                        [held_out, *more], [len(words), *more], [int(found.sum()), *more], [counted, *more], [model, *more])):
                     column += values
-            yield pa.record_batch(
-                [*[pa.array(c, t) for c, t in zip(out, (pa.binary(), pa.int64(), pa.int64(), pa.int64(), pa.bool_(), pa.int64(), pa.int64()))],
-                 pa.array([x and x[0] for x in out[7]], pa.float64()), pa.array([x and x[1] for x in out[7]], pa.float64())],
-                ["word", "times", "row", "doc_id", "held_out", "n_tokens", "n_known", "counted", "model"])
+            types = (pa.binary(), pa.int32(), *[pa.int64()] * 3, pa.bool_(), pa.int64(), pa.int64(), pa.float64(), pa.float64())
+            yield pa.record_batch([pa.array(c, t) for c, t in zip(out, types)],
+                                  ["word", "state", "times", "row", "doc_id", "held_out", "n_tokens", "n_known", "counted", "model"])
 
     rows = as_bytes(docs.withColumn("held_out", ~F.col("_training")), "doc_id", "held_out").mapInArrow(
-        rate, "word binary, times bigint, row bigint, doc_id bigint, held_out boolean, n_tokens bigint, n_known bigint,"
+        rate, "word binary, state int, times bigint, row bigint, doc_id bigint, held_out boolean, n_tokens bigint, n_known bigint,"
               " counted double, model double")
-    zero = F.lit(0)
-    summed = rows.join(counts, "word", "left").groupBy("row").agg(
+    small = spark.createDataFrame([(s, c, float(x)) for s, line in enumerate(adds) for c, x in enumerate(line)], "state int, class int, adds double")
+    joined = rows.join(classes, "word", "left").withColumn("class", F.coalesce("class", F.lit(CLASSES))).join(F.broadcast(small), ["state", "class"])
+    summed = joined.groupBy("row").agg(
         F.max("doc_id").alias("doc_id"), F.max("held_out").alias("held_out"), F.max("n_tokens").alias("n_tokens"),
-        (F.max("n_known") + F.sum(F.when(F.col("n") > 0, F.col("times")).otherwise(zero))).alias("n_known"),
-        (F.max("counted") + F.sum(F.col("times") * F.log10(F.coalesce("n", zero) + 1))).alias("counted"), F.max("model").alias("model"))
+        (F.max("n_known") + F.sum(F.when(F.col("n") > 0, F.col("times")).otherwise(F.lit(0)))).alias("n_known"),
+        (F.max("counted") + F.sum(F.col("times") * F.log10(F.coalesce("n", F.lit(0)) + 1))).alias("counted"),
+        (F.max("model") + F.sum(F.col("times") * F.col("adds"))).alias("model"))
     return summed.select(
         "doc_id", "held_out", "n_tokens", "n_known", F.lit(n_total).cast("bigint").alias("train_tokens"),
         (F.col("counted") - F.col("n_tokens") * log10(n_total + n_words + 1)).alias("base_score"),

@@ -1,9 +1,10 @@
 """Benchmark decontamination: find and remove passages of test sets in documents.
 
 Texts are normalised to words; every window of 13 words of a benchmark item is
-hashed, and the hashes are broadcast. Documents are scanned window by window, so
-their texts never travel; only windows with a known hash go on, where their words
-are compared. Only DataFrame functions are used.
+hashed, and the hashes are broadcast. Documents are scanned once, word by word, so
+their texts never travel: a place is looked at closer where the 13 words from there
+have a known hash, or where a shorter item's first word stands. Only windows with a
+known hash go on to have their words compared. Only DataFrame functions are used.
 """
 
 from __future__ import annotations
@@ -27,25 +28,25 @@ def normalised_words(text: Column) -> Column:
     return F.filter(words, lambda w: w != "")
 
 
-def _windows(size: int) -> Column:
-    """Hashes of all windows of ``size`` words in column ``words``."""
-    return F.transform(F.sequence(F.lit(0), F.size("words") - size),
-                       lambda i: F.xxhash64(*[F.get("words", i + k) for k in range(size)]))
+def _places(size: int) -> Column:
+    """For each word in column ``words``, its own hash and that of the ``size`` words from there (null near the end)."""
+    whole = F.size("words") - size
+    return F.transform(F.sequence(F.lit(0), F.size("words") - 1), lambda i: F.struct(
+        F.xxhash64(F.get("words", i)).alias("first"),
+        F.when(i <= whole, F.xxhash64(*[F.get("words", i + k) for k in range(size)])).alias("hash")))
 
 
 def benchmark_windows(benchmark: DataFrame, size: int) -> DataFrame:
-    """(item_id, words, hash) of the windows of each item; one of fewer words, but
-    not none, is a single window."""
+    """(words, hash, items) of the different windows of all items; an item of fewer
+    words, but not none, is a single window."""
     items = with_computed(benchmark.select(F.col("item_id").cast("string").alias("item_id"), "text"),
                           {"words": normalised_words(F.col("text"))}).where(F.size("words") > 0)
     length = F.least(F.size("words"), F.lit(size))
     starts = F.explode(F.sequence(F.lit(1), F.size("words") - length + 1))
     windows = items.select("item_id", "words", length.alias("length"), starts.alias("start")).select(
         "item_id", F.slice("words", F.col("start"), F.col("length")).alias("words"))
-    by_length = F.lit(None).cast("bigint")
-    for n in range(1, size + 1):
-        by_length = F.when(F.size("words") == n, F.xxhash64(*[F.get("words", F.lit(k)) for k in range(n)])).otherwise(by_length)
-    return windows.withColumn("hash", by_length)
+    # An array has the hash of its elements one after the other.
+    return windows.groupBy("words").agg(F.collect_set("item_id").alias("items")).withColumn("hash", F.xxhash64("words"))
 
 
 def contamination(docs: DataFrame, benchmark: DataFrame, window_words: int = 13, min_percent: int = 5) -> DataFrame:
@@ -58,27 +59,35 @@ def contamination(docs: DataFrame, benchmark: DataFrame, window_words: int = 13,
     ones among them, have no hits. Rows equal in doc_id and text get equal results.
     """
     windows = staged(benchmark_windows(benchmark, window_words), "benchmark-windows")
-    known = windows.select("hash", F.size("words").alias("length")).distinct()
-    lengths = sorted(r["length"] for r in known.select("length").distinct().collect())
-    if known.count() <= BROADCAST_WINDOWS:
-        known = F.broadcast(known)
+    known = windows.where(F.size("words") == window_words).select("hash", F.lit(True).alias("long")).distinct()
+    short = windows.where(F.size("words") < window_words)
+    firsts = short.groupBy(F.xxhash64(F.get("words", F.lit(0))).alias("first")).agg(F.collect_set(F.size("words")).alias("lengths"))
+    n_windows = windows.count()
+    if n_windows <= BROADCAST_WINDOWS:
+        known, firsts = F.broadcast(known), F.broadcast(firsts)
     key = [docs["doc_id"], F.xxhash64(docs["text"]).alias("text_hash")]
     worded = with_computed(docs.select(*key, "text"), {"words": normalised_words(F.col("text"))}).drop("text")
-    found = None
-    for n in lengths:
-        at = worded.where(F.size("words") >= n).select("doc_id", "text_hash", "words", F.posexplode(_windows(n)).alias("start", "hash"))
-        some = at.join(known.where(F.col("length") == n).select("hash"), "hash").select(
-            "doc_id", "text_hash", "start", "hash", F.slice("words", F.col("start") + 1, F.lit(n)).alias("words"))
-        found = some if found is None else found.union(some)
+    at = worded.where(F.size("words") > 0).select("doc_id", "text_hash", "words", F.posexplode(_places(window_words)).alias("start", "at"))
+    at = at.select("doc_id", "text_hash", "words", "start", "at.*").join(known, "hash", "left")
+    lengths = F.when(F.col("long"), F.array(F.lit(window_words))).otherwise(F.array().cast("array<int>"))
+    if not short.isEmpty():
+        at = at.join(firsts, "first", "left")
+        lengths = F.concat(lengths, F.coalesce("lengths", F.array().cast("array<int>")))
+        at = at.where("long or lengths is not null")
+    else:
+        at = at.where("long")
+    found = at.select("doc_id", "text_hash", "words", "start", F.explode(lengths).alias("length")).where(
+        F.col("start") + F.col("length") <= F.size("words")).select(
+        "doc_id", "text_hash", "start", F.slice("words", F.col("start") + 1, F.col("length")).alias("words"))
     base = with_computed(docs.select(*key, "text"), {"n_words": F.size(normalised_words(F.col("text"))).cast("bigint")}).drop("text")
     none = F.array().cast("array<struct<start:int,length:int>>")
-    if found is None:
+    if not n_windows:
         return base.select("doc_id", "n_words", F.lit(0).cast("bigint").alias("n_hit"), none.alias("hits"),
                            F.array().cast("array<string>").alias("items"), F.lit(False).alias("contaminated"))
     # Equal hashes are not enough: the words decide.
-    hits = found.join(windows, ["hash", "words"]).groupBy("doc_id", "text_hash").agg(
+    hits = found.withColumn("hash", F.xxhash64("words")).join(windows, ["hash", "words"]).groupBy("doc_id", "text_hash").agg(
         F.sort_array(F.collect_set(F.struct("start", F.size("words").alias("length")))).alias("spans"),
-        F.sort_array(F.collect_set("item_id")).alias("items"))
+        F.sort_array(F.array_distinct(F.flatten(F.collect_set("items")))).alias("items"))
     # Runs of overlapping or touching windows, in order of their starts.
     merged = F.aggregate("spans", none, lambda runs, s: F.when(
         (F.size(runs) > 0) & (F.get(runs, F.size(runs) - 1)["start"] + F.get(runs, F.size(runs) - 1)["length"] >= s["start"]),
