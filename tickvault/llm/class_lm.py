@@ -140,44 +140,61 @@ def _profiles(before: np.ndarray, after: np.ndarray) -> np.ndarray:
     return np.concatenate([logs(before), logs(after)])
 
 
-def _neighbours(docs: DataFrame, states) -> DataFrame:
+class _Numbers(dict):
+    """Numbers words as they are first looked up, and lists their states as previous words."""
+
+    def __init__(self, known: dict[bytes, int]):
+        self.known, self.states = known, []
+
+    def __missing__(self, word: bytes) -> int:
+        self.states.append(self.known.get(word, CLASSES))
+        number = self[word] = len(self)
+        return number
+
+
+def _neighbours(docs: DataFrame, states, only_known: bool) -> DataFrame:
     """(word, seen): for each word, and each part of the corpus, its neighbours as 2^32 * slot + count.
 
     The slot is the state of the previous word, or STATES + that of the next one."""
 
     def count(batches):
-        state = Default(states.value, CLASSES).__getitem__
-        end = state(END)
-        numbers: dict[bytes, int] = {}
-        held, size = [], 0
-
         def flush():
-            pairs, n = np.unique(np.concatenate(held), return_counts=True)
+            ids, state = np.concatenate(held), np.array(numbers.states)
+            beside = state[ids]
+            # Every text ends with an end, which so stands before the next one.
+            inside = ids[:-1] != 0
+            pairs, n = np.unique(np.concatenate([ids * (2 * STATES) + np.r_[state[0], beside[:-1]],
+                                                 (ids[:-1] * (2 * STATES) + STATES + beside[1:])[inside]]), return_counts=True)
             word, slot = np.divmod(pairs, 2 * STATES)
-            starts = np.searchsorted(word, np.arange(len(numbers) + 1))
-            return pa.record_batch([pa.array(list(numbers), pa.binary()), pa.ListArray.from_arrays(pa.array(starts, pa.int32()), pa.array((slot << 32) + n))],
+            words = list(numbers)
+            if only_known:
+                keep = np.fromiter(map(states.value.__contains__, words), bool, len(words))
+                words, kept = [w for w, k in zip(words, keep) if k], keep[word]
+                word, slot, n = (np.cumsum(keep) - 1)[word[kept]], slot[kept], n[kept]
+            starts = np.searchsorted(word, np.arange(len(words) + 1))
+            return pa.record_batch([pa.array(words, pa.binary()), pa.ListArray.from_arrays(pa.array(starts, pa.int32()), pa.array((slot << 32) + n))],
                                    ["word", "seen"])
 
+        numbers, held, size = _Numbers(states.value), [], 0
+        numbers[END]
         for _, texts in slices(batches):
             for text in texts:
                 words = text.lower().split()
                 words.append(END)
-                ids = np.fromiter((numbers.setdefault(w, len(numbers)) for w in words), np.int64, len(words)) * (2 * STATES)
-                beside = np.fromiter(map(state, words), np.int64, len(words))
-                held += ids + np.r_[end, beside[:-1]], ids[:-1] + STATES + beside[1:]
+                held.append(np.fromiter(map(numbers.__getitem__, words), np.int64, len(words)))
                 size += len(words)
                 if size > TOKENS_AT_ONCE:
                     yield flush()
-                    held, size = [], 0
-                    numbers.clear()
+                    numbers, held, size = _Numbers(states.value), [], 0
+                    numbers[END]
         if held:
             yield flush()
 
     return as_bytes(docs).mapInArrow(count, "word binary, seen array<bigint>")
 
 
-def _sweep(docs: DataFrame, states, profiles: np.ndarray) -> tuple[DataFrame, np.ndarray, np.ndarray]:
-    """Move every word to the class that fits its neighbours best.
+def _sweep(docs: DataFrame, states, profiles: np.ndarray, only_known: bool) -> tuple[DataFrame, np.ndarray, np.ndarray]:
+    """Move every word, or every one of the dictionary, to the class that fits its neighbours best.
 
     Returns (word, n, class), and how often the states stand before and after the words of each class."""
     sent = docs.sparkSession.sparkContext.broadcast(profiles)
@@ -216,11 +233,18 @@ def _sweep(docs: DataFrame, states, profiles: np.ndarray) -> tuple[DataFrame, np
         yield pa.record_batch([pa.nulls(1, pa.binary()), pa.nulls(1, pa.int64()), pa.nulls(1, pa.int32()),
                                pa.array([totals.ravel()], pa.list_(pa.float64()))], ["word", "n", "class", "totals"])
 
-    moved = staged(_neighbours(docs, states).repartition("word").sortWithinPartitions("word")
+    moved = staged(_neighbours(docs, states, only_known).repartition("word").sortWithinPartitions("word")
                    .mapInArrow(move, "word binary, n bigint, class int, totals array<double>"), "word-classes")
-    totals = np.zeros(2 * STATES * CLASSES)
-    for row in moved.select(F.posexplode("totals").alias("at", "n")).groupBy("at").agg(F.sum("n").alias("n")).where("n > 0").collect():
-        totals[row["at"]] = row["n"]
+
+    def add(batches):
+        total = np.zeros(2 * STATES * CLASSES)
+        for batch in batches:
+            for one in batch["totals"]:
+                total += one.values.to_numpy()
+        yield pa.record_batch([pa.array([total], pa.list_(pa.float64()))], ["totals"])
+
+    sums = moved.where("totals is not null").select("totals").coalesce(8).mapInArrow(add, "totals array<double>").toArrow()
+    totals = sum((one.values.to_numpy() for one in sums["totals"]), np.zeros(2 * STATES * CLASSES))
     before, after = totals.reshape(2, STATES, CLASSES)
     return moved.where("word is not null").drop("totals"), before, after
 
@@ -249,13 +273,15 @@ def score(docs: DataFrame, training: Column, broadcast_words: int = 1 << 18) ->
     member, state = np.eye(CLASSES)[of], np.eye(STATES)[of]
     member[1], state[1] = 0, np.eye(STATES)[CLASSES]
     profiles = _profiles(state.T @ pairs @ member, state.T @ pairs.T @ member)
-    states = spark.sparkContext.broadcast({word: int(of[i]) for word, i in items.items()})
+    table = dict.fromkeys(map(bytes, common.toArrow()["word"].to_pylist()), CLASSES) | {word: int(of[i]) for word, i in items.items()}
+    # The words of the dictionary settle first, since they are the neighbours that all words are judged by.
     for sweep in range(WORD_SWEEPS):
-        if sweep:
-            known = classes.join(common.select("word"), "word", "left_semi").toArrow()
-            states = spark.sparkContext.broadcast(dict(zip(known["word"].to_pylist(), known["class"].to_pylist())))
-        classes, before, after = _sweep(seen, states, profiles)
+        states = spark.sparkContext.broadcast(table)
+        classes, before, after = _sweep(seen, states, profiles, only_known=sweep < WORD_SWEEPS - 1)
         profiles = _profiles(before, after)
+        if sweep < WORD_SWEEPS - 1:
+            known = classes.toArrow()
+            table = dict(zip(known["word"].to_pylist(), known["class"].to_pylist()))
 
     kinds = np.zeros(CLASSES)
     for row in classes.groupBy("class").count().collect():

@@ -28,11 +28,11 @@ def normalised_words(text: Column) -> Column:
     return F.filter(words, lambda w: w != "")
 
 
-def _places(size: int) -> Column:
-    """For each word in column ``words``, its own hash and that of the ``size`` words from there (null near the end)."""
+def _places(size: int, with_first: bool) -> Column:
+    """For each word in column ``words``, the hash of the ``size`` words from there (null near the end), and its own if asked for."""
     whole = F.size("words") - size
     return F.transform(F.sequence(F.lit(0), F.size("words") - 1), lambda i: F.struct(
-        F.xxhash64(F.get("words", i)).alias("first"),
+        *([F.xxhash64(F.get("words", i)).alias("first")] if with_first else []),
         F.when(i <= whole, F.xxhash64(*[F.get("words", i + k) for k in range(size)])).alias("hash")))
 
 
@@ -62,15 +62,15 @@ def contamination(docs: DataFrame, benchmark: DataFrame, window_words: int = 13,
     known = windows.where(F.size("words") == window_words).select("hash", F.lit(True).alias("long")).distinct()
     short = windows.where(F.size("words") < window_words)
     firsts = short.groupBy(F.xxhash64(F.get("words", F.lit(0))).alias("first")).agg(F.collect_set(F.size("words")).alias("lengths"))
-    n_windows = windows.count()
+    n_windows, has_short = windows.count(), not short.isEmpty()
     if n_windows <= BROADCAST_WINDOWS:
         known, firsts = F.broadcast(known), F.broadcast(firsts)
     key = [docs["doc_id"], F.xxhash64(docs["text"]).alias("text_hash")]
     worded = with_computed(docs.select(*key, "text"), {"words": normalised_words(F.col("text"))}).drop("text")
-    at = worded.where(F.size("words") > 0).select("doc_id", "text_hash", "words", F.posexplode(_places(window_words)).alias("start", "at"))
+    at = worded.where(F.size("words") > 0).select("doc_id", "text_hash", "words", F.posexplode(_places(window_words, has_short)).alias("start", "at"))
     at = at.select("doc_id", "text_hash", "words", "start", "at.*").join(known, "hash", "left")
     lengths = F.when(F.col("long"), F.array(F.lit(window_words))).otherwise(F.array().cast("array<int>"))
-    if not short.isEmpty():
+    if has_short:
         at = at.join(firsts, "first", "left")
         lengths = F.concat(lengths, F.coalesce("lengths", F.array().cast("array<int>")))
         at = at.where("long or lengths is not null")

@@ -22,19 +22,24 @@ Words and phrases are compared by 63-bit hashes of themselves, with their langua
 from __future__ import annotations
 
 from collections import Counter, defaultdict
+from contextlib import contextmanager
 from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from tickvault.llm.staged import staged
-from tickvault.llm.words import FLUSH_WORDS, as_bytes, slices
+from tickvault.llm.words import as_bytes, slices
 
 #: Positions in a block of occurrences, unless a single document has more. A task holds some ten times 8 bytes for each.
 BLOCK_POSITIONS = 500_000
+#: Bytes sent to a Python task at a time. A block is a single row, so a count of rows doesn't bound them.
+BATCH_BYTES = 8 << 20
+#: Different words a task gathers before it passes their counts on.
+FLUSH_WORDS = 150_000
 #: Bits of the largest semi-join table (16 MB).
 MOST_BITS = 1 << 27
 POSITIVE = (1 << 63) - 1
@@ -42,6 +47,18 @@ BREAKS = bytes.maketrans(b",;:!?\n\x0b\x0c\r", b"." * 9)
 BLOCK = "phrases binary, ids binary"
 
 
+@contextmanager
+def _small_batches(spark: SparkSession):
+    """Bound the bytes of Arrow batches while the steps inside run."""
+    name = "spark.sql.execution.arrow.maxBytesPerBatch"
+    before = spark.conf.get(name)
+    spark.conf.set(name, str(BATCH_BYTES))
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 def _words(text: bytes) -> list[bytes]:
     """Words in lower case (A-Z only), and "." where a piece ends."""
     return text.lower().translate(BREAKS).replace(b".", b" . ").split()
@@ -198,21 +215,8 @@ def _with_ids(pairs: DataFrame) -> DataFrame:
     return pairs.mapInArrow(add, "id bigint, left bigint, right bigint, n bigint")
 
 
-def collocations(docs: DataFrame, longest: int = 4, min_count: int = 30, contained: int = 80, most: int = 2000) -> DataFrame:
-    """(lang, rank, phrase, a, l, r, n, score): the strongest phrases of each language.
-
-    Texts are lower-cased (A-Z only) and split into pieces at ``. , ; : ! ?`` and
-    line ends, and pieces into words at spaces and tabs. A candidate is a phrase of
-    2 to ``longest`` words with at least ``min_count`` occurrences ``a``, overlapping
-    ones included. For each cut into two parts with ``l`` and ``r`` occurrences,
-    2000000 a / (l + r) is rounded down, and the lowest value is the score (the
-    first such cut counts). A candidate leaves if a longer one that contains it has at
-    least ``contained`` percent of its occurrences. ``n`` is the number of words of
-    the language.
-
-    Each language keeps its ``most`` best candidates by score, then ``a``, then phrase
-    in byte order. A null or missing ``lang`` counts as "und"; null texts are empty, and
-    without frequent phrases there are no rows. Other columns are ignored."""
+def _candidates(docs: DataFrame, longest: int, min_count: int, contained: int) -> tuple[list[DataFrame], DataFrame]:
+    """The candidates of each length, and the number of words of each language."""
     words = staged(_count_words(docs), "words")
     totals = words.groupBy("lang").agg(F.sum("n").alias("total"))
     counts = F.array("n")
@@ -237,6 +241,26 @@ def collocations(docs: DataFrame, longest: int = 4, min_count: int = 30, contain
         if length < longest:
             occurrences = _extend(occurrences, longer)
         frequent = longer
+    return found, totals
+
+
+def collocations(docs: DataFrame, longest: int = 4, min_count: int = 30, contained: int = 80, most: int = 2000) -> DataFrame:
+    """(lang, rank, phrase, a, l, r, n, score): the strongest phrases of each language.
+
+    Texts are lower-cased (A-Z only) and split into pieces at ``. , ; : ! ?`` and
+    line ends, and pieces into words at spaces and tabs. A candidate is a phrase of
+    2 to ``longest`` words with at least ``min_count`` occurrences ``a``, overlapping
+    ones included. For each cut into two parts with ``l`` and ``r`` occurrences,
+    2000000 a / (l + r) is rounded down, and the lowest value is the score (the
+    first such cut counts). A candidate leaves if a longer one that contains it has at
+    least ``contained`` percent of its occurrences. ``n`` is the number of words of
+    the language.
+
+    Each language keeps its ``most`` best candidates by score, then ``a``, then phrase
+    in byte order. A null or missing ``lang`` counts as "und"; null texts are empty, and
+    without frequent phrases there are no rows. Other columns are ignored."""
+    with _small_batches(docs.sparkSession):
+        found, totals = _candidates(docs, longest, min_count, contained)
     cuts = F.expr("""array_min(transform(sequence(1, size(heads) - 1), k -> struct(
         CAST(2000000 AS DECIMAL(7, 0)) * CAST(n AS DECIMAL(19, 0))
             div (CAST(heads[k - 1] AS DECIMAL(19, 0)) + CAST(tails[size(tails) - k - 1] AS DECIMAL(19, 0))) AS score,
