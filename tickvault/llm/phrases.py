@@ -217,10 +217,13 @@ def _with_ids(pairs: DataFrame) -> DataFrame:
 
 def _candidates(docs: DataFrame, longest: int, min_count: int, contained: int) -> tuple[list[DataFrame], DataFrame]:
     """The candidates of each length, and the number of words of each language."""
-    words = staged(_count_words(docs), "words")
+    # Rare words only count towards the totals: one row for each language.
+    is_frequent = F.col("n") >= min_count
+    words = staged(_count_words(docs).select("lang", "n", *[F.when(is_frequent, F.col(c)).alias(c) for c in ("id", "word")])
+                   .groupBy("lang", "id", "word").agg(F.sum("n").alias("n")), "words")
     totals = words.groupBy("lang").agg(F.sum("n").alias("total"))
     counts = F.array("n")
-    frequent = staged(words.where(F.col("n") >= min_count).select(
+    frequent = staged(words.where("word is not null").select(
         "id", "lang", F.col("word").alias("phrase"), F.col("word").alias("last"), "n", counts.alias("heads"), counts.alias("tails")),
         "phrases-1")
     occurrences = _word_occurrences(docs, frequent)
