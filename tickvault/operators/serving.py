@@ -160,3 +160,23 @@ def lead_times(puts: DataFrame) -> DataFrame:
         F.min(lead).alias("min_lead_seconds"),
         F.max(lead).alias("max_lead_seconds"),
     )
+
+
+def trading_backtest(pairs: DataFrame) -> DataFrame:
+    """What following the forecasts would have earned, against holding each series.
+
+    A step leads from a real price to that of the next minute. The follower takes part in it
+    when the forecast for that minute lies above the price. Per (series, date): steps, steps
+    taken, and the value of 1 at the end of the date for the follower and the holder.
+    """
+    later = pairs.where("actual_close > 0").select(
+        "series", (F.col("timestamp") - F.expr("INTERVAL 1 MINUTE")).alias("timestamp"), F.col("actual_close").alias("next_close"),
+        F.col("predicted_close").alias("forecast"))
+    steps = pairs.where("actual_close > 0").select("series", "timestamp", "actual_close").join(later, ["series", "timestamp"])
+    growth, held = F.ln(F.col("next_close") / F.col("actual_close")), F.coalesce(F.col("forecast") > F.col("actual_close"), F.lit(False))
+    daily = steps.groupBy("series", F.to_date("timestamp").alias("date")).agg(
+        F.count("*").alias("n_steps"), F.count_if(held).alias("n_held"),
+        F.sum(F.when(held, growth).otherwise(0.0)).alias("_followed"), F.sum(growth).alias("_held"))
+    so_far = Window.partitionBy("series").orderBy("date")
+    return daily.select("series", "date", "n_steps", "n_held", F.exp(F.sum("_followed").over(so_far)).alias("follow_value"),
+                        F.exp(F.sum("_held").over(so_far)).alias("hold_value"))

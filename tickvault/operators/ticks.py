@@ -18,6 +18,7 @@ from tickvault.config import HORIZON_MINUTES, LOOKBACK
 from tickvault.functions.ticks import decode_ticks
 from tickvault.functions.timetext import plus_minutes, seconds_between
 from tickvault.operators.sequence import ordered_positions, prior_max, trailing_values
+from tickvault.session import materialize
 
 ARRIVAL = ["received_at", "msg_offset"]
 
@@ -120,3 +121,22 @@ def newest_point(good: DataFrame) -> DataFrame:
         "series", F.col("_n.timestamp").alias("timestamp"), F.col("_n.close").alias("close"),
         F.col("_n.msg_offset").alias("msg_offset"),
     )
+
+
+def return_correlations(good: DataFrame, min_hours: int = 3) -> DataFrame:
+    """Correlation of the hourly returns of each pair of series with enough hours in common.
+
+    An hour's price is that of its newest tick (ties: the last to arrive), and its return the
+    logarithm of the price over that of the hour before. It is null where a return never varies.
+    """
+    last = F.max(F.struct("timestamp", "received_at", "msg_offset", "close"))["close"].alias("price")
+    hourly = good.where("close > 0").groupBy("series", F.date_trunc("HOUR", "timestamp").cast("timestamp_ntz").alias("hour")).agg(last)
+    before = hourly.select("series", (F.col("hour") + F.expr("INTERVAL 1 HOUR")).alias("hour"), F.col("price").alias("before"))
+    returns = materialize(hourly.join(before, ["series", "hour"]).select("series", "hour", F.ln(F.col("price") / F.col("before")).alias("x")))
+    other = returns.select(F.col("series").alias("series_b"), "hour", F.col("x").alias("y"))
+    both = returns.withColumnRenamed("series", "series_a").join(other, "hour").where("series_a < series_b")
+    varies = (F.min("x") < F.max("x")) & (F.min("y") < F.max("y"))
+    correlation = F.try_divide(F.covar_pop("x", "y"), F.stddev_pop("x") * F.stddev_pop("y"))
+    return both.groupBy("series_a", "series_b").agg(
+        F.count("*").alias("n_hours"), F.when(varies, F.greatest(F.lit(-1.0), F.least(F.lit(1.0), correlation))).alias("correlation")
+    ).where(F.col("n_hours") >= min_hours)

@@ -53,6 +53,11 @@ def forecast_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return S.coverage(S.actual_vs_predicted(_current(spark, data_dir)))
 
 
+def forecast_trading_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What trading on the forecasts would have earned per instrument, day by day, against holding it."""
+    return S.trading_backtest(S.actual_vs_predicted(_current(spark, data_dir)))
+
+
 def forecast_lead_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long before each real point its forecast was written, per instrument and day."""
     return S.lead_times(read_table(spark, data_dir, "serving_puts"))
@@ -127,6 +132,7 @@ GROUP BY ALL
 
 # The queries this module offers, by name.
 QUERIES = (
+    "forecast_trading_backtest",
     "serving_current_rows",
     "latest_point",
     "recent_points",
