@@ -21,6 +21,7 @@ from tickvault.functions.ticks import encode_tick
 from tickvault.operators.clean import clean_bars as _clean
 from tickvault.operators.clean import constraint_violations
 from tickvault.operators.features import daily_bar_features
+from tickvault.operators.similar import similar_moves as _similar
 from tickvault.operators.timeline import assign_slices, minute_gaps as _gaps, rebase, time_bounds
 from tickvault.schemas import FEATURE_ROW_COLUMNS, PROCESSED_FEATURES, WAREHOUSE_FEATURES
 from tickvault.session import materialize, new_run_dir
@@ -322,6 +323,11 @@ def send_ticks(bars: DataFrame, topic: str, log: str, run: int) -> None:
                     topic, log, run, ["row_id"])
 
 
+def similar_moves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where in the history prices moved most like each instrument's latest 32 bars, and the close that came next."""
+    return _similar(read_table(spark, data_dir, "minute_bars"))
+
+
 # The queries this module offers, by name.
 QUERIES = (
     "clean_bars",
@@ -336,4 +342,5 @@ QUERIES = (
     "processed_table_append",
     "publish_ticks",
     "publish_batches",
+    "similar_moves",
 )

@@ -48,6 +48,9 @@ TICK_LOG = _struct(("msg_offset", _L), ("topic_partition", _L), ("series", _S),
 _TICK = _struct(("timestamp", _NTZ), ("received_at", _NTZ), ("topic_partition", _L), ("msg_offset", _L), ("close", _D))
 BAR_PARTS = _struct(("series", _S), ("timestamp", _NTZ), ("first", _TICK), ("last", _TICK), ("high", _D), ("low", _D),
                     ("n_ticks", _L), ("date", T.DateType()), ("batch_id", _I))
+# Runs of strong bars as last found for each series and day (see tickvault.streaming.alerts).
+_RUN = _struct(("direction", _S), ("started_at", _NTZ), ("ended_at", _NTZ), ("n_bars", _L), ("largest_move", _D))
+DAILY_RUNS = _struct(("series", _S), ("date", T.DateType()), ("runs", T.ArrayType(_RUN)), ("batch_id", _I))
 SEEN_RECORDS = _struct(("topic_partition", _L), ("msg_offset", _L), ("received_on", T.DateType()), ("batch_id", _I))
 
 # Lake files written anew, one per (series, year, month, day).
