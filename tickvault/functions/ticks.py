@@ -34,10 +34,9 @@ REJECT_REASONS = ("not_json", "no_timestamp", "bad_timestamp", "no_close", "bad_
 
 # Parsing as a map of strings keeps the key set (absent vs null) and turns any
 # JSON value into text: strings as themselves, numbers and nested values as
-# JSON text. NaN and Infinity literals are accepted as numbers.
-_AS_MAP = "map<string,string>"
-# Parsing as a struct resolves repeated keys to the last one.
-_AS_FIELDS = "struct<timestamp:string,close:string>"
+# JSON text. NaN and Infinity literals are accepted as numbers. In an array with
+# an empty object behind it, text after the object breaks the parse or adds elements.
+_AS_MAPS = "array<map<string,string>>"
 
 _STRICT = {"allowSingleQuotes": "false"}
 
@@ -66,20 +65,20 @@ def decode_ticks(df: DataFrame, value_col: str = "value") -> DataFrame:
     (JSON parsing, pattern matching) runs once per record and later steps
     only refer to its output columns.
     """
-    parsed = with_computed(df, {
-        "_keys": F.from_json(F.col(value_col), _AS_MAP, _STRICT),
-        "_fields": F.from_json(F.col(value_col), _AS_FIELDS, _STRICT),
-        # Text behind the object would otherwise be ignored; in an array it breaks the parse or adds elements.
-        "_alone": F.from_json(F.concat(F.lit("["), value_col, F.lit(",0]")), "array<string>", _STRICT),
+    parsed = with_computed(df, {"_maps": F.from_json(F.concat(F.lit("["), value_col, F.lit(",{}]")), _AS_MAPS, _STRICT)})
+    alone = (F.size("_maps") == 2) & (F.size(F.get("_maps", F.lit(1))) == 0)
+    fields = with_computed(parsed.select(*df.columns, F.when(alone, F.get("_maps", F.lit(0))).alias("_fields")), {
+        # Of repeated keys the last one counts.
+        "_timestamp": F.filter(F.map_entries("_fields"), lambda e: e["key"] == "timestamp"),
+        "_close": F.filter(F.map_entries("_fields"), lambda e: e["key"] == "close"),
     })
-    texts = parsed.select(
+    texts = fields.select(
         *df.columns,
-        (F.col("_keys").isNull() | ~F.coalesce((F.size("_alone") == 2) & (F.get("_alone", F.lit(1)) == "0"), F.lit(False)))
-        .alias("_not_json"),
-        F.map_contains_key("_keys", F.lit("timestamp")).alias("_has_ts"),
-        F.map_contains_key("_keys", F.lit("close")).alias("_has_close"),
-        F.col("_fields.timestamp").alias("_ts_text"),
-        F.col("_fields.close").alias("_close_text"),
+        F.col("_fields").isNull().alias("_not_json"),
+        (F.size("_timestamp") > 0).alias("_has_ts"),
+        (F.size("_close") > 0).alias("_has_close"),
+        F.try_element_at("_timestamp", F.lit(-1))["value"].alias("_ts_text"),
+        F.try_element_at("_close", F.lit(-1))["value"].alias("_close_text"),
     )
     values = texts.select(
         *df.columns, "_not_json", "_has_ts", "_has_close",
