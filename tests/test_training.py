@@ -124,6 +124,39 @@ def test_lookback_forecaster_reloads(spark, sf001, tmp_path):
     assert all(math.isfinite(r.prediction) for r in a)
 
 
+def test_no_bar_is_on_both_sides_of_a_split_by_time(spark, sf001):
+    from tickvault.sources.tables import read_table
+    windows = tr.bar_windows(read_table(spark, sf001, "minute_bars"))
+    times = sorted(r["timestamp"] for r in windows.select("timestamp").collect())
+    border = times[len(times) // 2]
+    train, test = M.split_by_time(windows, str(border))
+    columns = ["series", "first_timestamp", "timestamp", "label_timestamp"]
+    rows = spark_rows(windows, columns)
+    assert all(first < newest < label for _, first, newest, label in rows)
+    assert sorted(spark_rows(train, columns)) == sorted(r for r in rows if r[3] < border)
+    assert sorted(spark_rows(test, columns)) == sorted(r for r in rows if r[1] >= border)
+    assert 0 < train.count() + test.count() < len(rows)
+
+
+def test_forecaster_query_scores_every_window(spark, sf001):
+    got = tr.fit_lookback_model(spark, sf001, rounds=2).collect()
+    from tickvault.sources.tables import read_table
+    want = spark_rows(tr.bar_windows(read_table(spark, sf001, "minute_bars")), ["series", "timestamp", "label"])
+    assert sorted((r.series, r.timestamp, r.label) for r in got) == sorted(want)
+    mean = sum(r.label for r in got) / len(got)
+    assert sum((r.prediction - r.label) ** 2 for r in got) < 0.5 * sum((r.label - mean) ** 2 for r in got)
+
+
+def test_windows_scale_to_the_range_of_each_position(spark):
+    from tickvault.plans.ticks import scale_windows
+    closes = [[1.0, 5.0, 2.0], [3.0, 5.0, 4.0], [2.0, 5.0, 8.0]]
+    scaled = scale_windows(spark.createDataFrame([(c,) for c in closes], "closes array<double>"), scaling="minmax").collect()
+    want = {1.0: [0.0, 0.5, 0.0], 3.0: [1.0, 0.5, 1 / 3], 2.0: [0.5, 0.5, 1.0]}
+    assert all(r.scaled == pytest.approx(want[r.closes[0]]) for r in scaled)
+    with pytest.raises(ValueError):
+        M.scaler("other", "a", "b")
+
+
 def test_holdout_rmse_law(spark):
     # the held-out predictions of a fit give exactly the reported error
     rows = _made_up_month(spark, 400)

@@ -18,7 +18,7 @@ windows and the split is not by time, the held-out error is optimistic.
 from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import StandardScaler
+from pyspark.ml.feature import MinMaxScaler, StandardScaler
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import Column, DataFrame
@@ -68,6 +68,15 @@ def split_label(seed: int = SPLIT_SEED, test_fraction: float = TEST_FRACTION) ->
     return F.when(split_unit(seed) < F.lit(test_fraction), F.lit("test")).otherwise(F.lit("train"))
 
 
+def split_by_time(windows: DataFrame, border: str) -> tuple[DataFrame, DataFrame]:
+    """(train, test): windows whose bars, that of the label included, all lie before ``border``, or all from it on.
+
+    Windows across the border are in neither part, so unlike in the random split no bar is in both.
+    """
+    border = F.lit(border).cast("timestamp_ntz")
+    return windows.where(F.col("label_timestamp") < border), windows.where(F.col("first_timestamp") >= border)
+
+
 def gbt(features_col: str = "vector", label_col: str = "label", rounds: int = GBT_ROUNDS) -> GBTRegressor:
     return GBTRegressor(
         featuresCol=features_col, labelCol=label_col, predictionCol="prediction",
@@ -111,11 +120,20 @@ def load_model(path: str) -> PipelineModel:
     return PipelineModel.load(path)
 
 
-def fit_lookback(windows: DataFrame, rounds: int = GBT_ROUNDS) -> PipelineModel:
-    """Fit the forecaster: standardize ``closes`` position-wise, then boosted trees."""
+def scaler(kind: str, input_col: str, output_col: str) -> StandardScaler | MinMaxScaler:
+    """A scaler for each position of a vector: ``standard`` (mean 0, deviation 1) or ``minmax`` (0 to 1)."""
+    if kind == "minmax":
+        return MinMaxScaler(inputCol=input_col, outputCol=output_col)
+    if kind != "standard":
+        raise ValueError(f"no scaler called {kind}")
+    return StandardScaler(inputCol=input_col, outputCol=output_col, withMean=True, withStd=True)
+
+
+def fit_lookback(windows: DataFrame, rounds: int = GBT_ROUNDS, scaling: str = "standard") -> PipelineModel:
+    """Fit the forecaster: scale ``closes`` position-wise (see :func:`scaler`), then boosted trees."""
     data = as_vector(windows, "closes", "window").persist()
     pipeline = Pipeline(stages=[
-        StandardScaler(inputCol="window", outputCol="scaled", withMean=True, withStd=True),
+        scaler(scaling, "window", "scaled"),
         gbt("scaled", "label", rounds),
     ])
     model = pipeline.fit(data)

@@ -164,7 +164,8 @@ def bar_windows(bars: DataFrame, size: int = LOOKBACK) -> DataFrame:
     Clean bars per series in time order (no daily restart); every bar with
     ``size - 1`` earlier bars and a following bar gives ``closes`` (the
     ``size`` latest closes, oldest first), the newest bar's ``timestamp`` and
-    ``label`` = the following close. Built as trailing windows of ``size + 1``
+    ``label`` = the following close; ``first_timestamp`` and ``label_timestamp``
+    are those of the oldest and the following bar. Built as trailing windows of ``size + 1``
     bars, so no unbounded per-series window is needed.
     """
     clean = clean_bars(bars).select("series", "timestamp", "close")
@@ -176,6 +177,8 @@ def bar_windows(bars: DataFrame, size: int = LOOKBACK) -> DataFrame:
         F.col("_span")[size - 1]["timestamp"].alias("timestamp"),
         F.transform(F.slice("_span", 1, size), lambda b: b["close"]).alias("closes"),
         F.col("_span")[size]["close"].alias("label"),
+        F.col("_span")[0]["timestamp"].alias("first_timestamp"),
+        F.col("_span")[size]["timestamp"].alias("label_timestamp"),
     )
 
 
