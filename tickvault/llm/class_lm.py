@@ -21,6 +21,7 @@ from math import log10
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -155,7 +156,8 @@ class _Numbers(dict):
 def _neighbours(docs: DataFrame, states, only_known: bool) -> DataFrame:
     """(word, seen): for each word, and each part of the corpus, its neighbours as 2^32 * slot + count.
 
-    The slot is the state of the previous word, or STATES + that of the next one."""
+    The slot is the state of the previous word, or STATES + that of the next one. The numbers
+    are packed as bytes, which Spark moves at once and not one by one."""
 
     def count(batches):
         def flush():
@@ -171,9 +173,9 @@ def _neighbours(docs: DataFrame, states, only_known: bool) -> DataFrame:
                 keep = np.fromiter(map(states.value.__contains__, words), bool, len(words))
                 words, kept = [w for w, k in zip(words, keep) if k], keep[word]
                 word, slot, n = (np.cumsum(keep) - 1)[word[kept]], slot[kept], n[kept]
-            starts = np.searchsorted(word, np.arange(len(words) + 1))
-            return pa.record_batch([pa.array(words, pa.binary()), pa.ListArray.from_arrays(pa.array(starts, pa.int32()), pa.array((slot << 32) + n))],
-                                   ["word", "seen"])
+            starts = 8 * np.searchsorted(word, np.arange(len(words) + 1))
+            seen = pa.Array.from_buffers(pa.binary(), len(words), [None, pa.py_buffer(starts.astype(np.int32)), pa.py_buffer((slot << 32) + n)])
+            return pa.record_batch([pa.array(words, pa.binary()), seen], ["word", "seen"])
 
         numbers, held, size = _Numbers(states.value), [], 0
         numbers[END]
@@ -190,7 +192,7 @@ def _neighbours(docs: DataFrame, states, only_known: bool) -> DataFrame:
         if held:
             yield flush()
 
-    return as_bytes(docs).mapInArrow(count, "word binary, seen array<bigint>")
+    return as_bytes(docs).mapInArrow(count, "word binary, seen binary")
 
 
 def _sweep(docs: DataFrame, states, profiles: np.ndarray, only_known: bool) -> tuple[DataFrame, np.ndarray, np.ndarray]:
@@ -217,8 +219,8 @@ def _sweep(docs: DataFrame, states, profiles: np.ndarray, only_known: bool) -> t
             # Rows come in order of their words; the last word may go on in the next batch.
             new = np.fromiter((i == 0 or words[i] != words[i - 1] for i in range(len(words))), bool, len(words))
             place = np.cumsum(new) - 1
-            seen = batch["seen"].flatten().to_numpy()
-            rows = np.repeat(place, batch["seen"].value_lengths().to_numpy())
+            seen = np.frombuffer(b"".join(batch["seen"].to_pylist()), np.int64)
+            rows = np.repeat(place, pc.binary_length(batch["seen"]).to_numpy() // 8)
             counts = np.bincount(rows * (2 * STATES) + (seen >> 32), seen & 0xFFFFFFFF, (place[-1] + 1) * 2 * STATES).reshape(-1, 2 * STATES)
             words = [words[i] for i in np.flatnonzero(new)]
             if held and held[0] == words[0]:
