@@ -34,7 +34,7 @@ def _expected(rows, longest, min_count, most):
     return sorted(want)
 
 
-@pytest.mark.parametrize("block, bits, most", [(2_000_000, 1 << 27, 40), (50, 1 << 27, 2000), (300, 64, 2000)])
+@pytest.mark.parametrize("block, bits, most", [(2_000_000, 1 << 27, 40), (50, 1 << 27, 2000), (300, 64, 2000), (500_000, 1 << 27, 3)])
 def test_collocations_equal_a_plain_count(spark, monkeypatch, block, bits, most):
     monkeypatch.setattr(phrases, "BLOCK_POSITIONS", block)
     monkeypatch.setattr(phrases, "MOST_BITS", bits)

@@ -269,8 +269,12 @@ def collocations(docs: DataFrame, longest: int = 4, min_count: int = 30, contain
             div (CAST(heads[k - 1] AS DECIMAL(19, 0)) + CAST(tails[size(tails) - k - 1] AS DECIMAL(19, 0))) AS score,
         k AS k, heads[k - 1] AS l, tails[size(tails) - k - 1] AS r)))""")
     scored = reduce(DataFrame.unionByName, found).select("lang", "phrase", F.col("n").alias("a"), cuts.alias("cut"))
-    best = Window.partitionBy("lang").orderBy(F.desc("cut.score"), F.desc("a"), "phrase")
-    ranked = scored.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= most)
-    return ranked.join(totals, "lang").select(
+    # A language may have any number of candidates. Its best ones are among the best of each part, so no task ranks them all.
+    parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    scored = scored.withColumn("part", F.pmod(F.xxhash64("phrase"), F.lit(parts)))
+    order = F.desc("cut.score"), F.desc("a"), "phrase"
+    for group in (["lang", "part"], ["lang"]):
+        scored = scored.withColumn("rank", F.row_number().over(Window.partitionBy(*group).orderBy(*order))).where(F.col("rank") <= most)
+    return scored.join(totals, "lang").select(
         F.col("lang").cast("string").alias("lang"), F.col("rank").cast("bigint").alias("rank"), F.col("phrase").cast("string").alias("phrase"),
         "a", "cut.l", "cut.r", F.col("total").alias("n"), "cut.score")
