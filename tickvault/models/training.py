@@ -9,10 +9,11 @@ Two models are trained:
   with it.
 
 Both use gradient-boosted regression trees: 100 rounds, depth 5, step 0.1,
-squared error. The split is a fixed function of the row key (an MD5 hash of
-seed, series and timestamp), so it does not depend on partitioning or cluster
-size and reruns agree row by row. Because neighbouring bars share overlapping
-windows and the split is not by time, the held-out error is optimistic.
+squared error, fitted on merged rows (see :mod:`tickvault.models.trees`).
+The split is a fixed function of the row key (an MD5 hash of seed, series and
+timestamp), so it does not depend on partitioning or cluster size and reruns agree
+row by row. Because neighbouring bars share overlapping windows and the split is
+not by time, the held-out error is optimistic.
 """
 
 from __future__ import annotations
@@ -26,6 +27,7 @@ from pyspark.sql import functions as F
 
 from tickvault.config import (FEATURE_COLUMNS, GBT_DEPTH, GBT_ROUNDS, GBT_STEP, SPLIT_SEED, TEST_FRACTION,
                               TIME_FORMAT)
+from tickvault.models.trees import fit_trees
 
 
 def latest_month(warehouse: DataFrame) -> tuple[int, int]:
@@ -131,14 +133,11 @@ def scaler(kind: str, input_col: str, output_col: str) -> StandardScaler | MinMa
 
 def fit_lookback(windows: DataFrame, rounds: int = GBT_ROUNDS, scaling: str = "standard") -> PipelineModel:
     """Fit the forecaster: scale ``closes`` position-wise (see :func:`scaler`), then boosted trees."""
-    data = as_vector(windows, "closes", "window").persist()
-    pipeline = Pipeline(stages=[
-        scaler(scaling, "window", "scaled"),
-        gbt("scaled", "label", rounds),
-    ])
-    model = pipeline.fit(data)
+    data = as_vector(windows, "closes", "window").select("window", "label").persist()
+    scaling_model = scaler(scaling, "window", "scaled").fit(data)
+    trees = fit_trees(scaling_model.transform(data), gbt("scaled", "label", rounds))
     data.unpersist()
-    return model
+    return PipelineModel([scaling_model, trees])
 
 
 def score_windows(model: PipelineModel, windows: DataFrame) -> DataFrame:
