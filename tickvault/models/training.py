@@ -18,7 +18,7 @@ not by time, the held-out error is optimistic.
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import PipelineModel
 from pyspark.ml.feature import MinMaxScaler, StandardScaler
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GBTRegressor
@@ -99,7 +99,7 @@ def fit_month(rows: DataFrame, rounds: int = GBT_ROUNDS):
     """
     assembled = as_vector(training_rows(rows)).withColumn("split", split_label())
     train = assembled.where(F.col("split") == "train").persist()
-    return Pipeline(stages=[gbt(rounds=rounds)]).fit(train), train, assembled.where(F.col("split") == "test")
+    return PipelineModel([fit_trees(train, gbt(rounds=rounds))]), train, assembled.where(F.col("split") == "test")
 
 
 def rmse_and_count(predictions: DataFrame, label: str = "label", prediction: str = "prediction") -> tuple[float, int]:
