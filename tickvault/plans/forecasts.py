@@ -131,7 +131,7 @@ def compare_forecasters(spark: SparkSession, data_dir: str, rounds: int = GBT_RO
     ensure_spark_checkpointing(spark)
     rows = materialize(M.as_vector(comparison_rows(read_table(spark, data_dir, "minute_bars"))))
     train, test = rows.where("not is_test"), rows.where("is_test")
-    by_features = M.gbt(rounds=rounds).fit(train).transform(test).withColumnRenamed("prediction", "by_features")
+    by_features = M.fit_trees(train, M.gbt(rounds=rounds)).transform(test).withColumnRenamed("prediction", "by_features")
     scored = M.score_windows(M.fit_lookback(train, rounds), by_features)
 
     def error(prediction: str):
