@@ -10,6 +10,7 @@ from collections import Counter, defaultdict
 from zlib import crc32
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -306,6 +307,14 @@ def test_class_scores_are_the_probabilities_of_a_plain_class_model(docs, rows, m
     _same([(r["doc_id"], r["n_tokens"], round(r["score"], 4)) for r in got], want)
 
 
+def test_numbered_words_are_those_of_each_text():
+    texts = [b"left out", b" a\x0bB\x1c \n", b"", b"  ", "É b\u00a0b a".encode(), b"A"]
+    words, ids, n_tokens = class_lm.numbered_words(pa.array(texts, pa.binary()).slice(1))
+    want = [[*text.lower().split(), class_lm.END] for text in texts[1:]]
+    assert [words[i] for i in ids] == [word for text in want for word in text]
+    assert list(n_tokens) == [len(text) for text in want] and len(set(words)) == len(words)
+
+
 def test_classes_separate_words_that_alternate():
     pairs = np.zeros((20, 20), np.int64)
     for a in range(10):

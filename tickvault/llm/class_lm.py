@@ -16,7 +16,6 @@ as a previous word, but each has a class, and is joined to it when texts are sco
 
 from __future__ import annotations
 
-from collections import Counter
 from math import log10
 
 import numpy as np
@@ -37,8 +36,8 @@ STATES = CLASSES + 1
 #: Passes through the items on the driver, and sweeps through all words.
 ITEM_SWEEPS = 6
 WORD_SWEEPS = 2
-#: Tokens whose neighbours a task counts at a time.
-TOKENS_AT_ONCE = 1_000_000
+#: Bytes of text in which a task counts neighbours at a time.
+TEXT_AT_ONCE = 6 << 20
 #: The end of a text in word tables. No word holds white space.
 END = b"\n"
 #: How many transitions the class frequencies count for when transitions are smoothed.
@@ -56,18 +55,30 @@ class Default(dict):
         return self.value
 
 
+def numbered_words(texts: pa.Array) -> tuple[list[bytes], np.ndarray, np.ndarray]:
+    """The different words of texts, all tokens as places in that list, and the number of tokens of each text.
+
+    The end of a text is the first of the words."""
+    split = pc.ascii_split_whitespace(pc.ascii_lower(texts.view(pa.string())))
+    words = split.flatten()
+    # White space at the border of a text leaves an empty word there.
+    full = pc.binary_length(words).to_numpy() > 0
+    ends = np.r_[0, np.cumsum(full)][split.offsets.to_numpy()[1:]]
+    found = words.filter(pa.array(full)).view(pa.binary()).dictionary_encode()
+    ids = np.insert(found.indices.to_numpy().astype(np.int64) + 1, ends, 0)
+    return [END, *found.dictionary.to_pylist()], ids, np.diff(ends, prepend=0) + 1
+
+
 def neighbour_counts(docs: DataFrame, singles: dict[bytes, int]) -> np.ndarray:
     """How often each item follows each other one, with the end of a text before its first word."""
     known = docs.sparkSession.sparkContext.broadcast(singles)
 
     def count(batches):
-        item = Default(known.value, 1).__getitem__
         pairs = np.zeros(ITEMS * ITEMS, np.int64)
-        for _, texts in slices(batches):
-            words = [w for text in texts for w in (*text.lower().split(), END)]
-            if words:
-                ids = np.fromiter(map(item, words), np.int64, len(words))
-                pairs += np.bincount(np.r_[0, ids[:-1]] * ITEMS + ids, minlength=ITEMS * ITEMS)
+        for part, _ in slices(batches):
+            words, places, _ = numbered_words(part["text"])
+            ids = np.array([known.value.get(w, 1) for w in words])[places]
+            pairs += np.bincount(np.r_[0, ids[:-1]] * ITEMS + ids, minlength=ITEMS * ITEMS)
         for i, row in enumerate(pairs.reshape(ITEMS, ITEMS)):
             if row.any():
                 yield pa.record_batch([pa.array([i], pa.int64()), pa.array([row.tobytes()], pa.binary())], ["item", "counts"])
@@ -141,18 +152,6 @@ def _profiles(before: np.ndarray, after: np.ndarray) -> np.ndarray:
     return np.concatenate([logs(before), logs(after)])
 
 
-class _Numbers(dict):
-    """Numbers words as they are first looked up, and lists their states as previous words."""
-
-    def __init__(self, known: dict[bytes, int]):
-        self.known, self.states = known, []
-
-    def __missing__(self, word: bytes) -> int:
-        self.states.append(self.known.get(word, CLASSES))
-        number = self[word] = len(self)
-        return number
-
-
 def _neighbours(docs: DataFrame, states, only_known: bool) -> DataFrame:
     """(word, seen): for each word, and each part of the corpus, its neighbours as 2^32 * slot + count.
 
@@ -161,14 +160,14 @@ def _neighbours(docs: DataFrame, states, only_known: bool) -> DataFrame:
 
     def count(batches):
         def flush():
-            ids, state = np.concatenate(held), np.array(numbers.states)
+            words, ids, _ = numbered_words(pa.concat_arrays(held))
+            state = np.array([states.value.get(w, CLASSES) for w in words])
             beside = state[ids]
             # Every text ends with an end, which so stands before the next one.
             inside = ids[:-1] != 0
             pairs, n = np.unique(np.concatenate([ids * (2 * STATES) + np.r_[state[0], beside[:-1]],
                                                  (ids[:-1] * (2 * STATES) + STATES + beside[1:])[inside]]), return_counts=True)
             word, slot = np.divmod(pairs, 2 * STATES)
-            words = list(numbers)
             if only_known:
                 keep = np.fromiter(map(states.value.__contains__, words), bool, len(words))
                 words, kept = [w for w, k in zip(words, keep) if k], keep[word]
@@ -177,18 +176,13 @@ def _neighbours(docs: DataFrame, states, only_known: bool) -> DataFrame:
             seen = pa.Array.from_buffers(pa.binary(), len(words), [None, pa.py_buffer(starts.astype(np.int32)), pa.py_buffer((slot << 32) + n)])
             return pa.record_batch([pa.array(words, pa.binary()), seen], ["word", "seen"])
 
-        numbers, held, size = _Numbers(states.value), [], 0
-        numbers[END]
-        for _, texts in slices(batches):
-            for text in texts:
-                words = text.lower().split()
-                words.append(END)
-                held.append(np.fromiter(map(numbers.__getitem__, words), np.int64, len(words)))
-                size += len(words)
-                if size > TOKENS_AT_ONCE:
-                    yield flush()
-                    numbers, held, size = _Numbers(states.value), [], 0
-                    numbers[END]
+        held, size = [], 0
+        for part, texts in slices(batches):
+            held.append(part["text"])
+            size += sum(map(len, texts))
+            if size > TEXT_AT_ONCE:
+                yield flush()
+                held, size = [], 0
         if held:
             yield flush()
 
@@ -311,28 +305,35 @@ def _rated(docs: DataFrame, classes: DataFrame, common: DataFrame, states, adds:
         state_of = np.array([*map(state, words_known), CLASSES])
         start = state(END)
         row = TaskContext.get().partitionId() << 40
-        for batch, texts in slices(batches):
-            out = [[], [], [], [], [], [], [], [], [], []]
-            for doc_id, held_out, text in zip(batch["doc_id"].to_pylist(), batch["held_out"].to_pylist(), texts):
-                row += 1
-                words = text.lower().split()
-                words.append(END)
-                ids = np.fromiter(map(number, words), np.int64, len(words))
-                before = np.r_[start, state_of[ids[:-1]]]
-                found = ids >= 0
-                counted = float(logs[ids[found]].sum())
-                model = float(adds[before[found], of[ids[found]]].sum())
-                rest = Counter((words[i], int(before[i])) for i in np.flatnonzero(~found))
-                # White space is in no word, so this key finds none and spreads such rows evenly.
-                keys = list(rest) or [(b" %d" % row, 0)]
-                more = [None] * (len(keys) - 1)
-                for column, values in zip(out, (
-                        [w for w, _ in keys], [s for _, s in keys], list(rest.values()) or [0], [row] * len(keys), [doc_id, *more],
-                        [held_out, *more], [len(words), *more], [int(found.sum()), *more], [counted, *more], [model, *more])):
-                    column += values
-            types = (pa.binary(), pa.int32(), *[pa.int64()] * 3, pa.bool_(), pa.int64(), pa.int64(), pa.float64(), pa.float64())
-            yield pa.record_batch([pa.array(c, t) for c, t in zip(out, types)],
-                                  ["word", "state", "times", "row", "doc_id", "held_out", "n_tokens", "n_known", "counted", "model"])
+        for batch, _ in slices(batches):
+            words, ids, n_tokens = numbered_words(batch["text"])
+            place = np.fromiter(map(number, words), np.int64, len(words))
+            at, n_texts = place[ids], len(n_tokens)
+            text = np.repeat(np.arange(n_texts), n_tokens)
+            before = np.r_[start, state_of[at[:-1]]]
+            before[np.cumsum(n_tokens)[:-1]] = start
+            found = at >= 0
+            counted = np.bincount(text[found], logs[at[found]], n_texts)
+            model = np.bincount(text[found], adds[before[found], of[at[found]]], n_texts)
+            # Other words are counted by text and state. White space is in no word, so a text without any gets a key
+            # that finds none and spreads such rows evenly.
+            rest, times = np.unique((text[~found] * len(words) + ids[~found]) * STATES + before[~found], return_counts=True)
+            rest, beside = np.divmod(rest, STATES)
+            owner, word = np.divmod(rest, len(words))
+            alone = np.setdiff1d(np.arange(n_texts), owner)
+            keys = [words[i] for i in word] + [b" %d" % (row + i) for i in alone]
+            owner = np.r_[owner, alone]
+            # The first row of a text holds what is known of all of it.
+            first = np.zeros(len(owner), bool)
+            first[np.unique(owner, return_index=True)[1]] = True
+            whole = pa.array(np.where(first, owner, 0), mask=~first)
+            none = np.zeros(len(alone), np.int64)
+            yield pa.record_batch(
+                [pa.array(keys, pa.binary()), pa.array(np.r_[beside, none].astype(np.int32)), pa.array(np.r_[times, none]), pa.array(row + owner),
+                 *[column.take(whole) for column in (batch["doc_id"], batch["held_out"], pa.array(n_tokens), pa.array(
+                     np.bincount(text[found], minlength=n_texts)), pa.array(counted), pa.array(model))]],
+                ["word", "state", "times", "row", "doc_id", "held_out", "n_tokens", "n_known", "counted", "model"])
+            row += n_texts
 
     rows = as_bytes(docs.withColumn("held_out", ~F.col("_training")), "doc_id", "held_out").mapInArrow(
         rate, "word binary, state int, times bigint, row bigint, doc_id bigint, held_out boolean, n_tokens bigint, n_known bigint,"
