@@ -157,3 +157,9 @@ def test_times_do_not_depend_on_the_session_zone(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", zone)
     assert got == ["2024-03-10 02:30:00", None]
+
+
+def test_times_are_parsed_once_where_ticks_are_filtered(spark):
+    rows = spark.createDataFrame([("A", '{"timestamp": "2024-12-01 00:00:07", "close": 1.5}')], "series string, value string")
+    good = decode_ticks(rows).where("reason is null")
+    assert good._jdf.queryExecution().optimizedPlan().toString().count("[0-9]{4}-") == 1
