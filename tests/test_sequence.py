@@ -76,3 +76,10 @@ def test_positions_for_any_partition_count(spark):
     for n in (1, 3, 50):
         pos = ordered_positions(_df(spark, rows), ["key"], ["t", "id"], "p", checkpoint_input=False, partitions=n)
         assert {r.id: r.p for r in pos.collect()} == want
+
+
+def test_aggregates_over_the_rows_of_each_window(spark):
+    rows = spark.range(40).select(F.lit("k").alias("key"), F.col("id").alias("p"), (F.col("id") * 2).alias("v"))
+    got = trailing_values(rows, ["key"], "p", "v", 5, "w", chunk_rows=16, also={"low": F.min("v"), "high": F.max("v")}).collect()
+    assert len(got) == 36
+    assert all((r["low"], r["high"]) == (r["w"][0], r["w"][-1]) == (2 * r["p"] - 8, 2 * r["p"]) for r in got)
