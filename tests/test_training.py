@@ -6,9 +6,12 @@ import datetime as dt
 import math
 import random
 
+import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tickvault.models import training as M
+from tickvault.models.trees import LEVELS
 from tickvault.plans import training as tr
 from tests.conftest import compare_with_sql, data_root, spark_rows
 
@@ -175,3 +178,15 @@ def test_warehouse_drift_matches_sql(spark, folder):
     for c in ["price_avg", "price_change", "moving_avg", "volatility"]:
         cols += [f"{c}_mean", f"{c}_sd", f"{c}_mean_change"]
     compare_with_sql(tr.warehouse_drift(spark, folder), folder, tr.WAREHOUSE_DRIFT_SQL, cols, 3, rel=1e-7)
+
+
+def test_positions_of_a_window_share_the_levels_of_the_closes(spark):
+    # made-up closes 0, 1, 2, ... in windows of 4
+    windows = spark.range(997).select(F.transform(F.sequence(F.col("id"), F.col("id") + 3), lambda x: x.cast("double")).alias("closes"))
+    data = M.as_vector(windows, "closes", "window")
+    scaling = M.scaler("standard", "window", "scaled").fit(data)
+    levels = M.window_levels(data, scaling)
+    closes = levels * np.array(scaling.std)[:, None] + np.array(scaling.mean)[:, None]
+    assert levels.shape == (4, LEVELS)
+    assert np.allclose(closes, closes[0])
+    assert np.allclose(closes[0], (np.arange(LEVELS) + 0.5) / LEVELS * 1000, atol=5)

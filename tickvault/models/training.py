@@ -18,16 +18,17 @@ not by time, the held-out error is optimistic.
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import MinMaxScaler, StandardScaler
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickvault.config import (FEATURE_COLUMNS, GBT_DEPTH, GBT_ROUNDS, GBT_STEP, SPLIT_SEED, TEST_FRACTION,
                               TIME_FORMAT)
-from tickvault.models.trees import fit_trees
+from tickvault.models.trees import feature_levels, fit_trees
 
 
 def latest_month(warehouse: DataFrame) -> tuple[int, int]:
@@ -131,11 +132,26 @@ def scaler(kind: str, input_col: str, output_col: str) -> StandardScaler | MinMa
     return StandardScaler(inputCol=input_col, outputCol=output_col, withMean=True, withStd=True)
 
 
+def window_levels(data: DataFrame, scaling_model) -> np.ndarray:
+    """The levels of each position of the vectors ``window``, scaled (see :mod:`tickvault.models.trees`).
+
+    A close moves through all positions, from the newest to the oldest. So the positions share the
+    levels of their closes, and one column of quantiles serves them all."""
+    closes = data.select(vector_to_array("window").alias("closes"))
+    ends = closes.select(F.explode(F.array(F.get("closes", F.lit(0)), F.element_at("closes", -1))).alias("close"))
+    levels = feature_levels(ends.select(F.array("close").alias("close")), "close")[0]
+    size = len(closes.first()["closes"])
+    shared = data.sparkSession.range(1).select(F.explode(F.lit(levels.tolist())).alias("close")).select(
+        F.array_repeat("close", size).alias("closes"))
+    scaled = scaling_model.transform(as_vector(shared, "closes", "window")).select(vector_to_array("scaled")).collect()
+    return np.sort([row[0] for row in scaled], axis=0).T
+
+
 def fit_lookback(windows: DataFrame, rounds: int = GBT_ROUNDS, scaling: str = "standard") -> PipelineModel:
     """Fit the forecaster: scale ``closes`` position-wise (see :func:`scaler`), then boosted trees."""
     data = as_vector(windows, "closes", "window").select("window", "label").persist()
     scaling_model = scaler(scaling, "window", "scaled").fit(data)
-    trees = fit_trees(scaling_model.transform(data), gbt("scaled", "label", rounds))
+    trees = fit_trees(scaling_model.transform(data), gbt("scaled", "label", rounds), window_levels(data, scaling_model))
     data.unpersist()
     return PipelineModel([scaling_model, trees])
 

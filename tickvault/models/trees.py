@@ -46,10 +46,13 @@ def feature_levels(rows: DataFrame, features: str) -> np.ndarray:
     return np.array([np.pad(levels, (0, LEVELS - len(levels)), "edge") for levels in map(np.unique, found)])
 
 
-def merged_rows(rows: DataFrame, features: str, label: str) -> DataFrame:
-    """(``features``, ``label``, weight): rows with features rounded to levels, equal ones merged."""
+def merged_rows(rows: DataFrame, features: str, label: str, levels: np.ndarray | None = None) -> DataFrame:
+    """(``features``, ``label``, weight): rows with features rounded to levels, equal ones merged.
+
+    ``levels`` are those of :func:`feature_levels`, unless given."""
     rows = rows.select(vector_to_array(features).alias("values"), F.col(label).cast("double").alias("label"))
-    levels = feature_levels(rows, "values")
+    if levels is None:
+        levels = feature_levels(rows, "values")
     borders = [(low + high) / 2 for low, high in ((np.unique(x)[:-1], np.unique(x)[1:]) for x in levels)]
 
     def place(batches):
@@ -73,9 +76,9 @@ def merged_rows(rows: DataFrame, features: str, label: str) -> DataFrame:
         array_to_vector("values").alias(features), F.col("label").alias(label), "weight")
 
 
-def fit_trees(rows: DataFrame, trees: GBTRegressor) -> GBTRegressionModel:
-    """Fit ``trees`` on ``rows``, which are read three times."""
-    merged = materialize(merged_rows(rows, trees.getFeaturesCol(), trees.getLabelCol()))
+def fit_trees(rows: DataFrame, trees: GBTRegressor, levels: np.ndarray | None = None) -> GBTRegressionModel:
+    """Fit ``trees`` on ``rows``, which are read three times, or once if their ``levels`` are given."""
+    merged = materialize(merged_rows(rows, trees.getFeaturesCol(), trees.getLabelCol(), levels))
     n = merged.count()
     # Spark looks for borders in as many rows as the square of this number: so it sees every level.
     bins = max(LEVELS, isqrt(n) + 1)
