@@ -170,15 +170,16 @@ def bar_windows(bars: DataFrame, size: int = LOOKBACK) -> DataFrame:
     """
     clean = clean_bars(bars).select("series", "timestamp", "close")
     positioned = ordered_positions(clean, ["series"], ["timestamp"])
-    spans = trailing_values(positioned.withColumn("_b", F.struct("timestamp", "close")),
-                            ["series"], "position", "_b", size + 1, "_span")
+    # A row here is the following bar, at the end of its span.
+    spans = trailing_values(positioned, ["series"], "position", "close", size + 1, "_span",
+                            also={"_first": F.first("timestamp"), "_newest": F.nth_value("timestamp", size)})
     return spans.select(
         "series",
-        F.col("_span")[size - 1]["timestamp"].alias("timestamp"),
-        F.transform(F.slice("_span", 1, size), lambda b: b["close"]).alias("closes"),
-        F.col("_span")[size]["close"].alias("label"),
-        F.col("_span")[0]["timestamp"].alias("first_timestamp"),
-        F.col("_span")[size]["timestamp"].alias("label_timestamp"),
+        F.col("_newest").alias("timestamp"),
+        F.slice("_span", 1, size).alias("closes"),
+        F.col("_span")[size].alias("label"),
+        F.col("_first").alias("first_timestamp"),
+        F.col("timestamp").alias("label_timestamp"),
     )
 
 
