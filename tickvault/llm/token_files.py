@@ -44,8 +44,8 @@ class PieceTokenizer:
     characters, so the pieces have the same ids wherever they stand. Texts with
     other white space beside a space are tokenized whole."""
 
-    #: Pieces remembered at a time.
-    MOST = 1_500_000
+    #: Pieces remembered at a time. With 1.4 million the dictionary would double its memory.
+    MOST = 1_300_000
 
     def __init__(self, path: str):
         self.tokenizer = load_tokenizer(path)
@@ -55,7 +55,7 @@ class PieceTokenizer:
 
     def forget(self) -> None:
         self.number = _Numbers()
-        self.starts, self.lengths, self.ids = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], [np.zeros(0, np.int32)]
+        self.starts, self.lengths, self.ids = [np.zeros(0, np.int32)], [np.zeros(0, np.int32)], [np.zeros(0, np.int32)]
         self.used = 0
 
     def _encode(self, texts: list[str]) -> list[list[int]]:
@@ -69,8 +69,8 @@ class PieceTokenizer:
         lengths = np.fromiter(map(len, found), np.int64, len(found))
         # Pieces with white space at an end can't be tokenized alone.
         unsafe = np.array([p[0] != " " and p[0].isspace() or p[-1].isspace() and p != " " if p else True for p in pieces])
-        self.starts.append(self.used + np.cumsum(lengths) - lengths)
-        self.lengths.append(np.where(unsafe, -1, lengths))
+        self.starts.append((self.used + np.cumsum(lengths) - lengths).astype(np.int32))
+        self.lengths.append(np.where(unsafe, -1, lengths).astype(np.int32))
         self.ids.append(np.array([i for ids in found for i in ids], np.int32))
         self.used += int(lengths.sum())
 
@@ -116,6 +116,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_path: str, end_id: i
 
         def flush():
             ids = np.concatenate(held)
+            held.clear()
             return pa.record_batch([pa.array([part]), pa.array([row]), pa.array([len(ids)]), pa.array([doc_ids], pa.list_(pa.int64())),
                                     pa.array([lengths], pa.list_(pa.int64())), pa.array([encode(ids)], pa.binary())],
                                    ["part", "row", "n_ids", "doc_ids", "lengths", "ids"])
