@@ -58,30 +58,33 @@ class _Mixer:
     def predict(self) -> np.ndarray:
         """Look up what followed each context; returns the sum of all weights."""
         self.slots = [self.base + (self.last & SLOTS - 1), self.base + (self.last * 5 + self.before & SLOTS - 1)]
-        self.guess = [table.take(slots) for table, slots in zip(self.tables, self.slots)]
+        self.guess = [table[slots] for table, slots in zip(self.tables, self.slots)]
         self.weight = [trust * (guess >= 0) for trust, guess in zip(self.trust, self.guess)]
         return self.weight[0] + self.weight[1] + TOTAL
 
     def interval(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Start and width of the ids in the mixed distribution."""
         start, width = self.start.take(ids), self.frequency.take(ids)
-        self.hit = [guess == ids for guess in self.guess]
-        for guess, hit, weight in zip(self.guess, self.hit, self.weight):
+        self.right = [np.flatnonzero(guess == ids) for guess in self.guess]
+        for guess, right, weight in zip(self.guess, self.right, self.weight):
             start += weight * (guess < ids)
-            width += weight * hit
+            width[right] += weight[right]
         return start, width
 
     def find(self, at: np.ndarray, inverse: np.ndarray) -> np.ndarray:
         """The ids whose intervals hold the positions ``at``."""
         (one, two), (weight, other) = self.guess, self.weight
         for start, extra in ((self.start[one] + other * (two < one), weight), (self.start[two], other)):
-            at = np.where(at >= start, np.maximum(at - extra, start), at)
+            at = np.minimum(at, np.maximum(at - extra, start))
         return inverse.take(at)
 
     def learn(self, ids: np.ndarray) -> None:
         """Note what followed, and trust a context more if it was right and less if it was wrong."""
-        for table, slots, hit, trust, weight in zip(self.tables, self.slots, self.hit, self.trust, self.weight):
-            trust += hit * (MOST - trust >> 3) - (weight >> 2) * ~hit
+        for table, slots, right, trust, weight in zip(self.tables, self.slots, self.right, self.trust, self.weight):
+            more = trust[right]
+            more += MOST - more >> 3
+            trust -= weight >> 2
+            trust[right] = more
             np.maximum(trust, TOTAL >> 10, out=trust)
             table[slots] = ids
         self.before, self.last = self.last, ids
@@ -100,8 +103,8 @@ def encode(ids: np.ndarray) -> bytes:
     model = _Mixer(lanes, frequency)
     low, span = np.zeros(lanes, U), np.full(lanes, FULL, U)
     # An id takes a word at most. A word can still get a carry, so it has room for more than 32 bits.
-    width = BLOCK + 3
-    words, place = np.zeros(lanes * width, U), np.arange(lanes) * width + 1
+    # The blocks' words of one number lie together, since they are written at about the same time.
+    words, place = np.zeros((BLOCK + 3) * lanes, U), np.arange(lanes) + lanes
     for now in steps:
         total = model.predict()
         start, size = model.interval(now)
@@ -110,25 +113,25 @@ def encode(ids: np.ndarray) -> bytes:
         moved = low + step * start.astype(U)
         carry = np.flatnonzero(moved < low)
         if len(carry):
-            words[place[carry] - 1] += U(1)
+            words[place[carry] - lanes] += U(1)
         low, span = moved, step * size.astype(U)
         due = np.flatnonzero(span < SHORT)
         if len(due):
             out = low[due]
             words[place[due]] = out >> WORD
-            place[due] += 1
+            place[due] += lanes
             low[due] = out << WORD
             span[due] <<= WORD
     for _ in range(2):
         words[place] = low >> WORD
-        place += 1
+        place += lanes
         low = low << WORD
-    words = words.reshape(lanes, width)
+    length = place // lanes
+    words = np.ascontiguousarray(words.reshape(-1, lanes)[:length.max()].T)
     while len(over := np.argwhere(words >= SHORT)):
         words[over[:, 0], over[:, 1]] -= SHORT
         np.add.at(words, (over[:, 0], over[:, 1] - 1), U(1))
-    length = place - np.arange(lanes) * width
-    used = np.arange(width) < length[:, None]
+    used = np.arange(words.shape[1]) < length[:, None]
     used[:, 0] = False  # carries never reach past the first word
     return b"".join([HEAD.pack(MAGIC, len(ids), len(table)), table, (length - 1).astype("<u4").tobytes(),
                      np.array(sums, "<u4").tobytes(), words[used].astype("<u4").tobytes()])

@@ -35,6 +35,7 @@ from pyspark.sql import functions as F
 
 from tickvault.llm.staged import staged
 from tickvault.llm.token_files import PieceTokenizer
+from tickvault.llm.words import as_bytes, slices
 
 #: Borders tried between short and long documents, as shares of a sequence, and the number of groups that the long ones
 #: are rounded to. The more documents share a sequence, the longer the linear program takes.
@@ -194,20 +195,18 @@ def _tokenized_pieces(docs: DataFrame, tokenizer_path: str, end_id: int, capacit
     def cut(batches):
         tokenizer, part = _tokenizer_of_worker(tokenizer_path), TaskContext.get().partitionId()
         seen = [0] * (capacity + 1)
-        for batch in batches:
-            for first in range(0, batch.num_rows, 200):
-                some, out = batch.slice(first, 200), []
-                for doc_id, ids in zip(some["doc_id"].to_pylist(), tokenizer.encode(some["text"].to_pylist())):
-                    ids = np.append(ids, end_id).astype("<u4")
-                    start, end = 0, len(ids) % capacity or capacity
-                    for piece in range(-(-len(ids) // capacity)):
-                        out.append((doc_id, piece, start, end - start, crc32(ids[start:end]), part, seen[end - start]))
-                        seen[end - start] += 1
-                        start, end = end, end + capacity
-                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*out), _types(PIECES))], _names(PIECES))
-
-    rows = docs.select(docs["doc_id"].cast("bigint").alias("doc_id"), F.coalesce(docs["text"], F.lit("")).alias("text"))
-    return rows.mapInArrow(cut, PIECES)
+        for some, texts in slices(batches):
+            out = []
+            for doc_id, ids in zip(some["doc_id"].to_pylist(), tokenizer.encode(texts)):
+                ids = np.append(ids, end_id).astype("<u4")
+                start, end = 0, len(ids) % capacity or capacity
+                for piece in range(-(-len(ids) // capacity)):
+                    out.append((doc_id, piece, start, end - start, crc32(ids[start:end]), part, seen[end - start]))
+                    seen[end - start] += 1
+                    start, end = end, end + capacity
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*out), _types(PIECES))], _names(PIECES))
+
+    return as_bytes(docs, docs["doc_id"].cast("bigint").alias("doc_id")).mapInArrow(cut, PIECES)
 
 
 def _names(schema: str) -> list[str]:
